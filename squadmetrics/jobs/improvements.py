@@ -172,18 +172,6 @@ SELECT team_id, coalesce(improvement_id, '') AS melhoria_id,
 FROM ({TYPED_IMPROVEMENTS_SQL})
 """
 
-EXPORTED_IMPROVEMENTS_SQL = f"""
-SELECT e.* FROM (
-  SELECT team_id, coalesce(improvement_id, '') AS melhoria_id,
-         coalesce(strftime(proposed_on, '%d/%m/%Y'), '') AS data_proposta,
-         coalesce(title, '') AS melhoria_proposta, coalesce(description, '') AS descricao_detalhada,
-         coalesce(expected_benefit, '') AS beneficio_esperado,
-         CASE WHEN applied THEN 'SIM' ELSE 'NÃO' END AS melhoria_aplicada,
-         coalesce(strftime(applied_on, '%d/%m/%Y'), '') AS data_aplicacao,
-         coalesce(status, '') AS status, coalesce(impact, '') AS impacto
-  FROM ({IMPROVEMENTS_LISTING_SQL})) e
-"""
-
 VALIDATED_IMPROVEMENTS_SQL = f"""
 SELECT *, concat_ws(',',
     CASE WHEN improvement_id IS NULL OR improvement_id = '' THEN 'missing_id' END,
