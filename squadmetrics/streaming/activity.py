@@ -115,9 +115,12 @@ def _write_epoch(out_dir: str):
     return write
 
 
-def read_latest(spark: SparkSession, out_dir: str, keys: list[str], schema: StructType) -> DataFrame:
-    """The newest row of every key in a changelog written by the aggregate streams."""
-    values = [f.name for f in schema.fields if f.name not in keys]
+def read_latest(spark: SparkSession, out_dir: str, keys: list[str], schema: str) -> DataFrame:
+    """The newest row of every key in a changelog written by the aggregate streams.
+
+    ``schema`` is the result's DDL, used when nothing has been published yet.
+    """
+    values = [f.name for f in StructType.fromDDL(schema).fields if f.name not in keys]
     try:
         log = spark.read.parquet(out_dir)
     except AnalysisException:
@@ -128,7 +131,7 @@ def read_latest(spark: SparkSession, out_dir: str, keys: list[str], schema: Stru
 
 # --- daily document counts ----------------------------------------------------
 
-DAILY_DELIVERABLES_SCHEMA = StructType.fromDDL("team_id bigint, day date, n bigint, minutes bigint")
+DAILY_DELIVERABLES_SCHEMA = "team_id bigint, day date, n bigint, minutes bigint"
 
 
 def daily_deliverables_stream(deliverables: DataFrame) -> DataFrame:
@@ -155,7 +158,7 @@ def start_daily_deliverables(
 
 # --- team headline figures ----------------------------------------------------
 
-TEAM_KPIS_SCHEMA = StructType.fromDDL(
+TEAM_KPIS_SCHEMA = (
     "team_id bigint, improvements_total bigint, improvements_applied bigint, meetings_total bigint, "
     "meetings_attended bigint, meeting_minutes bigint, deliverables_total bigint, "
     "deliverables_with_criteria bigint, deliverable_minutes bigint"
@@ -215,7 +218,7 @@ def start_team_kpis(
 
 # --- alerts -------------------------------------------------------------------
 
-ALERTS_LOG_SCHEMA = StructType.fromDDL("team_id bigint, alert string, firing boolean")
+ALERTS_LOG_SCHEMA = "team_id bigint, alert string, firing boolean"
 
 
 def alert_inputs_stream(improvements: DataFrame, reviews: DataFrame, period: Period) -> DataFrame:
