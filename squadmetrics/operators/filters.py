@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadmetrics.functions import regex_search
-from squadmetrics.sources.schemas import time_axis
+from squadmetrics.sources.schemas import DATASETS, time_axis
 
 DateLike = dt.date | str
 
+# Typed date columns that a stored table's ``month`` partition is derived from.
+TIME_AXES = frozenset(d.time_axis for d in DATASETS.values() if d.time_axis)
+
 # Named reporting periods, in the order the sidebar offers them.
 PERIOD_PRESETS = ("last_7_days", "last_30_days", "month_to_date", "previous_month", "quarter_to_date")
 
@@ -44,9 +47,18 @@ def drop_invalid_dates(df: DataFrame, columns: str | Sequence[str]) -> DataFrame
 def filter_date_range(df: DataFrame, column: str, start: DateLike, end: DateLike) -> DataFrame:
     """Keep rows dated from ``start`` to ``end``, both inclusive.
 
-    A start after the end keeps nothing; null dates never qualify.
+    A start after the end keeps nothing; null dates never qualify. On stored
+    typed tables, which carry a ``month`` partition column derived from the
+    time axis, the same bounds are put on ``month`` so that Spark skips the
+    partitions outside the period.
     """
-    return df.where(in_period(column, start, end))
+    cond = in_period(column, start, end)
+    if "month" in df.columns and column in TIME_AXES:
+        first, last = _as_date(start), _as_date(end)
+        cond = cond & (F.col("month") >= F.lit(first.strftime("%Y-%m"))) & (
+            F.col("month") <= F.lit(last.strftime("%Y-%m"))
+        )
+    return df.where(cond)
 
 
 def resolve_period(preset: str, as_of: DateLike) -> tuple[dt.date, dt.date]:

@@ -49,13 +49,19 @@ def write_typed(name: str, typed: DataFrame, store_dir: str, batch_id: str) -> N
     _partitioned_overwrite(_with_layout(name, typed, batch_id), f"{store_dir}/{name}", ["batch", "month"])
 
 
-def read_store(spark: SparkSession, store_dir: str, name: str, batch_id: str | None = None) -> DataFrame:
-    """The stored typed table of ``name`` (all batches, or one), in typed layout."""
+def read_store(
+    spark: SparkSession, store_dir: str, name: str, batch_id: str | None = None, keep_month: bool = False
+) -> DataFrame:
+    """The stored typed table of ``name`` (all batches, or one), in typed layout.
+
+    With ``keep_month`` the ``month`` partition column stays, so that period
+    filters prune partitions.
+    """
     ds = dataset(name)
     df = spark.read.parquet(f"{store_dir}/{name}")
     if batch_id is not None:
         df = df.where(F.col("batch") == F.lit(batch_id))
-    return df.select(*ds.typed_columns)
+    return df.select(*ds.typed_columns, *(["month"] if keep_month else []))
 
 
 def land_exports(
