@@ -99,21 +99,26 @@ def of_listed_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_preset_counts(spark: SparkSession, data_dir: str, as_of: dt.date = PRESET_AS_OF) -> DataFrame:
     """Documents per team in each named reporting period relative to ``as_of``.
 
-    The five periods become one small literal table; each row is tagged with
-    every period it falls in, so the table is scanned once.
+    Rows outside every period are dropped first; the rest are counted per team
+    and day, and only those daily counts are tagged with the periods they
+    fall in (a day can be in several), so the fan-out happens on aggregates.
     """
-    docs = load(spark, data_dir).select("team_id", "delivered_on")
-    parts = []
-    for preset in ops.PERIOD_PRESETS:
-        start, end = ops.resolve_period(preset, as_of)
-        parts.append(
-            F.when(
-                ops.in_period("delivered_on", start, end),
-                F.struct(F.lit(preset).alias("preset"), F.lit(start).alias("start"), F.lit(end).alias("end")),
-            )
+    ranges = {p: ops.resolve_period(p, as_of) for p in ops.PERIOD_PRESETS}
+    first = min(start for start, _ in ranges.values())
+    last = max(end for _, end in ranges.values())
+    docs = ops.filter_date_range(load(spark, data_dir), "delivered_on", first, last)
+    daily = docs.groupBy("team_id", "delivered_on").agg(F.count(F.lit(1)).alias("n"))
+    tags = [
+        F.when(
+            ops.in_period("delivered_on", start, end),
+            F.struct(F.lit(preset).alias("preset"), F.lit(start).alias("start"), F.lit(end).alias("end")),
         )
-    tagged = docs.select("team_id", F.explode(F.filter(F.array(*parts), lambda x: x.isNotNull())).alias("p"))
-    return tagged.groupBy("p.preset", "p.start", "p.end", "team_id").agg(F.count(F.lit(1)).alias("n"))
+        for preset, (start, end) in ranges.items()
+    ]
+    tagged = daily.select(
+        "team_id", "n", F.explode(F.filter(F.array(*tags), lambda x: x.isNotNull())).alias("p")
+    )
+    return tagged.groupBy("p.preset", "p.start", "p.end", "team_id").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def listing(spark: SparkSession, data_dir: str) -> DataFrame:

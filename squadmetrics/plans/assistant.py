@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squadmetrics.plans.reports import context_report, fold_sections, summary_report, team_counts
+from squadmetrics.plans.facts import team_facts
+from squadmetrics.plans.reports import context_report, fold_sections, summary_report
 
 Model = Callable[[str], str]
 
@@ -98,7 +99,7 @@ def answer_questions(
     """
     prompts = build_prompts(questions, bundle)
     summaries = fold_sections(summary_report(bundle), "team_id").withColumnRenamed("report", "summary")
-    has_data = team_counts(bundle).select("team_id", (F.col("total") > 0).alias("has_data"))
+    has_data = team_facts(bundle).select("team_id", (F.col("rows_total") > 0).alias("has_data"))
     base = prompts.join(has_data, on="team_id", how="left").join(summaries, on="team_id", how="left")
     no_data = ~F.coalesce(F.col("has_data"), F.lit(False))
 
@@ -107,7 +108,9 @@ def answer_questions(
         mode = F.when(no_data, F.lit("no_data")).otherwise(F.lit("no_model"))
         return base.select("question_id", "team_id", "prompt", answer.alias("answer"), mode.alias("mode"))
 
-    to_ask = base.where(~no_data).select("question_id", "prompt")
+    # Spread the calls by question: the joins above leave rows grouped by team, and
+    # one team may ask a large share of all questions.
+    to_ask = base.where(~no_data).select("question_id", "prompt").repartition("question_id")
     answered = to_ask.mapInPandas(_call_model(model), ANSWER_SCHEMA).checkpoint(eager=True)
     joined = base.join(answered, on="question_id", how="left")
     failed = F.coalesce(F.col("failed"), F.lit(False))
