@@ -54,6 +54,11 @@ def productive_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.most_productive_day(b[MEETINGS], b[DELIVERABLES], b[IMPROVEMENTS])
 
 
+def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team and month of the reporting period: rows and headline rate of every table."""
+    return ops.monthly_team_trend(scoped_bundle(spark, data_dir, ALL_ACTIVITY_DATASETS))
+
+
 def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return org_team_scorecard(typed(spark, data_dir, TEAMS), scoped_bundle(spark, data_dir, ALL_ACTIVITY_DATASETS))
 
@@ -141,3 +146,27 @@ SELECT e.team_id, e.nome_equipe, e.area,
 FROM equipes e LEFT JOIN i ON e.team_id = i.team_id LEFT JOIN m ON e.team_id = m.team_id
 LEFT JOIN d ON e.team_id = d.team_id LEFT JOIN b ON e.team_id = b.team_id
 """
+
+MONTHLY_TEAM_TREND_SQL = f"""
+WITH {SCOPED_CTES_SQL},
+u AS (SELECT team_id, date_trunc('month', proposed_on)::DATE AS month, 0 AS k, coalesce(applied, false) AS hit,
+             NULL::BIGINT AS stories, NULL::BIGINT AS prioritized FROM imp
+      UNION ALL SELECT team_id, date_trunc('month', held_on)::DATE, 1, coalesce(attended, false), NULL, NULL FROM mtg
+      UNION ALL SELECT team_id, date_trunc('month', delivered_on)::DATE, 2, coalesce(has_criteria, false), NULL, NULL
+                FROM dlv
+      UNION ALL SELECT team_id, date_trunc('month', reviewed_on)::DATE, 3, false, stories, prioritized FROM blg),
+a AS (SELECT team_id, month,
+             count(*) FILTER (WHERE k = 0) AS improvements, count(*) FILTER (WHERE k = 0 AND hit) AS applied,
+             count(*) FILTER (WHERE k = 1) AS meetings, count(*) FILTER (WHERE k = 1 AND hit) AS attended,
+             count(*) FILTER (WHERE k = 2) AS deliverables, count(*) FILTER (WHERE k = 2 AND hit) AS criteria,
+             coalesce(sum(stories) FILTER (WHERE k = 3), 0) AS stories,
+             coalesce(sum(prioritized) FILTER (WHERE k = 3), 0) AS prioritized
+      FROM u GROUP BY team_id, month)
+SELECT team_id, month, improvements::BIGINT AS improvements,
+       applied::DOUBLE / NULLIF(improvements, 0)::DOUBLE * 100 AS applied_pct,
+       meetings::BIGINT AS meetings, attended::DOUBLE / NULLIF(meetings, 0)::DOUBLE * 100 AS attended_pct,
+       deliverables::BIGINT AS deliverables,
+       criteria::DOUBLE / NULLIF(deliverables, 0)::DOUBLE * 100 AS criteria_pct,
+       stories::BIGINT AS stories, prioritized::DOUBLE / NULLIF(stories, 0)::DOUBLE * 100 AS prioritized_pct
+FROM a
+"""

@@ -52,5 +52,6 @@ from squadmetrics.operators.productivity import (
 from squadmetrics.operators.volumes import dataset_volumes, earliest_record_date, key_metrics
 from squadmetrics.operators.alerts import alert_low_application, alert_low_prioritization
 from squadmetrics.operators.questions import TOPIC_KEYWORDS, route_questions
+from squadmetrics.operators.trends import monthly_team_trend
 
 __all__ = [name for name in dir() if not name.startswith("_")]

@@ -17,7 +17,6 @@ from squadmetrics.operators.grouping import (
     By,
     as_by,
     best_per_group,
-    grouped_agg,
     rows,
     sum_or_zero,
     top_k_per_group,
@@ -158,8 +157,3 @@ def most_productive_day(
     return best_per_group(
         by_day, keys, [-F.col("score"), F.col("source_order")], ["day", "score"]
     )
-
-
-def grouped_total(df: DataFrame, by: By) -> DataFrame:
-    """Rows per group (used to tell which tables a group has rows in)."""
-    return grouped_agg(df, by, rows().alias("n"))

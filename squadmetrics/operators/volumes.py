@@ -125,12 +125,3 @@ def ingested_counts(bundle: Mapping[str, DataFrame], by: By = TEAM) -> DataFrame
     return _union(parts).groupBy("dataset", *keys).agg(
         F.count(F.lit(1)).alias("rows"), count_true("_dated").alias("dated_rows")
     )
-
-
-__all__ = [
-    "earliest_record_date",
-    "dataset_volumes",
-    "key_metrics",
-    "ingested_counts",
-    "ALL_ACTIVITY_DATASETS",
-]

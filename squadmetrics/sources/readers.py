@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from squadmetrics.sources.schemas import ALL_ACTIVITY_DATASETS, dataset
@@ -54,7 +52,3 @@ def load_bundle(
 ) -> dict[str, DataFrame]:
     """Typed tables of several datasets, keyed by dataset name."""
     return {n: load_records(spark, folder, n, fmt) for n in names}
-
-
-def bundle_subset(bundle: Mapping[str, DataFrame], names) -> dict[str, DataFrame]:
-    return {n: bundle[n] for n in names if n in bundle}

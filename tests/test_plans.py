@@ -80,3 +80,13 @@ def test_results_do_not_depend_on_partitioning(spark, data_root, operator):
     one = Counter(rows_of_spark(operator(docs.repartition(1))))
     many = Counter(rows_of_spark(operator(docs.repartition(13, "delivered_on"))))
     assert one == many
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_active_day_estimate_within_five_percent(spark, data_root, folder):
+    docs = scoped(spark, str(data_root / folder), DELIVERABLES)
+    exact = {r.team_id: r.active_days for r in ops.deliverable_daily_load(docs).collect()}
+    estimate = {r.team_id: r.active_days_est for r in ops.approx_deliverable_daily_load(docs).collect()}
+    assert set(exact) == set(estimate)
+    for team, days in exact.items():
+        assert abs(estimate[team] - days) <= 0.05 * days
