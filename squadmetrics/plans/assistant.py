@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadmetrics.plans.facts import team_facts
+from squadmetrics.session import checkpoint_dir
 from squadmetrics.plans.reports import context_report, fold_sections, summary_report
 
 Model = Callable[[str], str]
@@ -111,6 +112,7 @@ def answer_questions(
     # Spread the calls by question: the joins above leave rows grouped by team, and
     # one team may ask a large share of all questions.
     to_ask = base.where(~no_data).select("question_id", "prompt").repartition("question_id")
+    checkpoint_dir(questions.sparkSession)
     answered = to_ask.mapInPandas(_call_model(model), ANSWER_SCHEMA).checkpoint(eager=True)
     joined = base.join(answered, on="question_id", how="left")
     failed = F.coalesce(F.col("failed"), F.lit(False))
