@@ -16,9 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squadmetrics.plans.facts import team_facts
+from squadmetrics.plans.reports import questions_with_reports
 from squadmetrics.session import checkpoint_dir
-from squadmetrics.plans.reports import context_report, fold_sections, summary_report
 
 Model = Callable[[str], str]
 
@@ -52,8 +51,8 @@ ANSWER_SCHEMA = "question_id bigint, answer string, failed boolean"
 
 
 def build_prompts(questions: DataFrame, bundle: Mapping[str, DataFrame]) -> DataFrame:
-    """(question_id, team_id, question, prompt) for every routed question."""
-    folded = fold_sections(context_report(questions, bundle), "question_id")
+    """Routed questions with their prompt, the team's summary report and a has-data flag."""
+    reports = questions_with_reports(questions, bundle)
     prompt = F.concat_ws(
         "\n\n",
         F.lit(PROMPT_ROLE),
@@ -63,9 +62,7 @@ def build_prompts(questions: DataFrame, bundle: Mapping[str, DataFrame]) -> Data
         F.lit(PROMPT_GUIDANCE),
         F.lit(PROMPT_FORMAT),
     )
-    return questions.join(folded, on="question_id", how="inner").select(
-        "question_id", "team_id", "question", prompt.alias("prompt")
-    )
+    return reports.select("question_id", "team_id", "question", prompt.alias("prompt"), "summary", "has_data")
 
 
 def _call_model(model: Model):
@@ -94,14 +91,11 @@ def answer_questions(
 ) -> DataFrame:
     """(question_id, team_id, prompt, answer, mode) for every routed question.
 
-    Without a model every answer is the team's summary report. The model's
-    answers are checkpointed to reliable storage once computed, so re-reading
-    the result never calls the model again.
+    Without a model every answer is the team's summary report. With one, the
+    prompts and the model's answers are checkpointed to the shared checkpoint
+    folder once computed, so re-reading the result never calls the model again.
     """
-    prompts = build_prompts(questions, bundle)
-    summaries = fold_sections(summary_report(bundle), "team_id").withColumnRenamed("report", "summary")
-    has_data = team_facts(bundle).select("team_id", (F.col("rows_total") > 0).alias("has_data"))
-    base = prompts.join(has_data, on="team_id", how="left").join(summaries, on="team_id", how="left")
+    base = build_prompts(questions, bundle)
     no_data = ~F.coalesce(F.col("has_data"), F.lit(False))
 
     if model is None:
@@ -109,10 +103,12 @@ def answer_questions(
         mode = F.when(no_data, F.lit("no_data")).otherwise(F.lit("no_model"))
         return base.select("question_id", "team_id", "prompt", answer.alias("answer"), mode.alias("mode"))
 
+    checkpoint_dir(questions.sparkSession)
+    # The prompts are stored once so the report figures are not recomputed for the join below.
+    base = base.checkpoint(eager=True)
     # Spread the calls by question: the joins above leave rows grouped by team, and
     # one team may ask a large share of all questions.
     to_ask = base.where(~no_data).select("question_id", "prompt").repartition("question_id")
-    checkpoint_dir(questions.sparkSession)
     answered = to_ask.mapInPandas(_call_model(model), ANSWER_SCHEMA).checkpoint(eager=True)
     joined = base.join(answered, on="question_id", how="left")
     failed = F.coalesce(F.col("failed"), F.lit(False))
