@@ -67,6 +67,11 @@ def quality_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.deliverable_quality_by_type(scoped(spark, data_dir, DELIVERABLES))
 
 
+def rework_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team: distinct document names and how many were delivered more than once."""
+    return ops.deliverable_rework_rate(scoped(spark, data_dir, DELIVERABLES))
+
+
 def daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.daily_deliverables(scoped(spark, data_dir, DELIVERABLES))
 
@@ -203,6 +208,16 @@ SELECT team_id, doc_type, count(name)::BIGINT AS total,
 FROM dlv WHERE doc_type IS NOT NULL GROUP BY team_id, doc_type
 """
 
+DELIVERABLE_REWORK_RATE_SQL = f"""
+WITH {SCOPED_CTES_SQL},
+per_name AS (SELECT team_id, name, count(*) AS n FROM dlv
+             WHERE name IS NOT NULL AND trim(name, ' ') <> '' GROUP BY team_id, name)
+SELECT team_id, sum(n)::BIGINT AS named_documents, count(*)::BIGINT AS distinct_names,
+       (count(*) FILTER (WHERE n > 1))::BIGINT AS repeated_names,
+       (count(*) FILTER (WHERE n > 1))::DOUBLE / count(*)::DOUBLE * 100 AS rework_pct
+FROM per_name GROUP BY team_id
+"""
+
 DAILY_DELIVERABLES_SQL = f"""
 WITH {SCOPED_CTES_SQL}
 SELECT team_id, delivered_on AS day, count(*)::BIGINT AS n, coalesce(sum(minutes), 0)::BIGINT AS minutes,

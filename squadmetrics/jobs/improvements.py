@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from squadmetrics import operators as ops
 from squadmetrics.jobs.common import scoped, typed
@@ -55,6 +56,12 @@ def lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.improvement_lead_time(scoped(spark, data_dir, IMPROVEMENTS))
 
 
+def lead_time_by_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean days from proposal to application per team and impact level."""
+    out = ops.improvement_lead_time(scoped(spark, data_dir, IMPROVEMENTS), by=("team_id", "impact"))
+    return out.where(F.col("impact").isNotNull())
+
+
 def daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.daily_improvements(scoped(spark, data_dir, IMPROVEMENTS))
 
@@ -125,6 +132,12 @@ SELECT team_id, count(*)::BIGINT AS n, avg(applied_on - proposed_on)::DOUBLE AS
 FROM imp WHERE applied_on IS NOT NULL GROUP BY team_id
 """
 
+IMPROVEMENT_LEAD_TIME_BY_IMPACT_SQL = f"""
+WITH {SCOPED_CTES_SQL}
+SELECT team_id, impact, count(*)::BIGINT AS n, avg(applied_on - proposed_on)::DOUBLE AS avg_days
+FROM imp WHERE applied_on IS NOT NULL AND impact IS NOT NULL GROUP BY team_id, impact
+"""
+
 DAILY_IMPROVEMENTS_SQL = f"""
 WITH {SCOPED_CTES_SQL}
 SELECT team_id, proposed_on AS day, count(*)::BIGINT AS n FROM imp GROUP BY team_id, proposed_on

@@ -63,6 +63,11 @@ def outcome_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.meeting_outcome_coverage(scoped(spark, data_dir, MEETINGS))
 
 
+def attendance_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attendance per team and case-folded meeting name over the reporting period."""
+    return ops.meeting_attendance_by_name(scoped(spark, data_dir, MEETINGS))
+
+
 def daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.daily_meetings(scoped(spark, data_dir, MEETINGS))
 
@@ -149,6 +154,16 @@ SELECT team_id, (count(*) FILTER (WHERE outcome IS NOT NULL AND outcome <> '')):
 FROM mtg GROUP BY team_id
 """
 
+MEETING_ATTENDANCE_BY_NAME_SQL = f"""
+WITH {SCOPED_CTES_SQL},
+k AS (SELECT team_id, lower(trim(name, ' ')) AS name_key, attended FROM mtg WHERE name IS NOT NULL),
+a AS (SELECT team_id, name_key, count(*) AS meetings, count(*) FILTER (WHERE attended) AS attended
+      FROM k WHERE name_key <> '' GROUP BY team_id, name_key)
+SELECT team_id, name_key, meetings::BIGINT AS meetings, attended::BIGINT AS attended,
+       attended::DOUBLE / meetings::DOUBLE * 100 AS attended_pct
+FROM a
+"""
+
 DAILY_MEETINGS_SQL = f"""
 WITH {SCOPED_CTES_SQL}
 SELECT team_id, held_on AS day, count(*)::BIGINT AS n, coalesce(sum(minutes), 0)::BIGINT AS minutes

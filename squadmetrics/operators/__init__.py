@@ -21,6 +21,7 @@ from squadmetrics.operators.aggregates import (
     deliverable_daily_load,
     deliverable_kpis,
     deliverable_quality_by_type,
+    deliverable_rework_rate,
     deliverable_status_share,
     deliverable_type_share,
     deliverable_velocity,
@@ -28,6 +29,7 @@ from squadmetrics.operators.aggregates import (
     improvement_kpis,
     improvement_lead_time,
     improvement_status_share,
+    meeting_attendance_by_name,
     meeting_avg_minutes_by_type,
     meeting_kpis,
     meeting_minutes_by_type,

@@ -264,3 +264,40 @@ def backlog_priority_trend(reviews: DataFrame, by: By = TEAM) -> DataFrame:
         last_pct.alias("last_pct"),
         (last_pct - first_pct).alias("delta_pp"),
     )
+
+
+# --- further breakdowns -------------------------------------------------------
+
+
+def meeting_attendance_by_name(meetings: DataFrame, by: By = TEAM) -> DataFrame:
+    """Attendance per meeting name, names compared case-folded and without padding.
+
+    ``Daily``, ``daily`` and `` DAILY `` count as one ceremony; blank and null
+    names are left out.
+    """
+    keys = as_by(by)
+    key = F.lower(F.trim(F.col("name")))
+    named = meetings.where(key != F.lit("")).withColumn("name_key", key)
+    agg = named.groupBy(*keys, "name_key").agg(rows().alias("meetings"), count_true("attended").alias("attended"))
+    return agg.select(*keys, "name_key", "meetings", "attended", pct("attended", "meetings").alias("attended_pct"))
+
+
+def deliverable_rework_rate(deliverables: DataFrame, by: By = TEAM) -> DataFrame:
+    """How many distinct document names were delivered more than once.
+
+    Names are compared exactly; blank and null names are left out. Counting
+    goes per (group, name) first, so every name's rows are combined before the
+    group's shuffle.
+    """
+    keys = as_by(by)
+    named = deliverables.where(F.col("name").isNotNull() & (F.trim(F.col("name")) != F.lit("")))
+    per_name = named.groupBy(*keys, "name").agg(rows().alias("n"))
+    agg = grouped_agg(
+        per_name,
+        keys,
+        F.sum("n").cast("bigint").alias("named_documents"),
+        rows().alias("distinct_names"),
+        F.count_if(F.col("n") > 1).alias("repeated_names"),
+    )
+    return agg.select(*keys, "named_documents", "distinct_names", "repeated_names",
+                      pct("repeated_names", "distinct_names").alias("rework_pct"))
