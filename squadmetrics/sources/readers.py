@@ -25,10 +25,15 @@ def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet")
     raise ValueError(f"unsupported export format {fmt!r}")
 
 
+# Timestamps in CSV files carry microseconds and an offset, so landing times survive a round trip.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def read_sheet_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """CSV in the sheet layout: header row, quoted multi-line text, '' kept as ''."""
     return (
         spark.read.schema(schema)
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("header", True)
         .option("multiLine", True)
         .option("quote", '"')

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from squadmetrics.operators.volumes import ingested_counts
 from squadmetrics.sources.encoding import encode_records
-from squadmetrics.sources.readers import read_sheet_csv
+from squadmetrics.sources.readers import CSV_TIMESTAMP_FORMAT, read_sheet_csv
 from squadmetrics.sources.schemas import dataset, time_axis
 from squadmetrics.sources.typing import type_records
 from squadmetrics.sources.validation import split_valid, validate_records
@@ -122,6 +122,7 @@ def write_sheet_csv(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("quote", '"')
         .option("escape", '"')
         .option("emptyValue", '""')

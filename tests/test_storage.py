@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+from compare import rows_of_spark
 from sheets import raw_frame
 from squadmetrics.sources.schemas import DELIVERABLES, IMPROVEMENTS, MEETINGS
 from squadmetrics.sources.store import append_records, export_csv, land_exports, read_quarantine, read_store
@@ -77,3 +80,18 @@ def test_period_filter_prunes_month_partitions(spark, scratch):
     plan = picked._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "month" in plan
     assert picked.count() == 2
+
+
+def test_csv_exports_type_like_parquet_exports(spark, data_root, scratch):
+    """Raw sheets exported as CSV give the same typed rows as the Parquet exports."""
+    from squadmetrics.sources.readers import load_records, read_raw
+    from squadmetrics.sources.store import write_sheet_csv
+
+    src = str(data_root / "odd")
+    for name in (IMPROVEMENTS, MEETINGS, DELIVERABLES):
+        from squadmetrics.sources.schemas import dataset
+
+        write_sheet_csv(read_raw(spark, src, name), f"{scratch}/{dataset(name).sheet}")
+        from_csv = load_records(spark, scratch, name, fmt="csv")
+        from_parquet = load_records(spark, src, name)
+        assert Counter(rows_of_spark(from_csv)) == Counter(rows_of_spark(from_parquet)), name
