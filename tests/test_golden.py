@@ -153,3 +153,36 @@ def test_route_questions(spark):
         4: (False, False, False),
         6: (False, False, False),
     }
+
+
+def test_deliverables_page_breakdowns_and_rows(typed):
+    from squadmetrics.plans.dashboards import deliverables_dashboard
+
+    page = deliverables_dashboard(typed[DELIVERABLES], MARCH, doc_types=(), statuses=["Entregue", "Aprovado"], by=())
+    head = one(page.headline)
+    assert (head.total, head.active_days) == (3, 3)
+    assert head.hours == pytest.approx(110 / 60)
+    counts = {r.doc_type: r.n for r in page.breakdowns["type_counts"].collect()}
+    assert counts == {"User Story": 2, "Layout": 1}
+    means = {r.doc_type: r.avg_minutes for r in page.breakdowns["type_avg_minutes"].collect()}
+    assert means == {"User Story": pytest.approx(45.0), "Layout": pytest.approx(20.0)}
+    assert sorted(r.name for r in page.rows.collect()) == ["L-1", "US-1", "US-2"]
+
+
+def test_meetings_page_filters_combine(typed):
+    from squadmetrics.plans.dashboards import meetings_dashboard
+
+    page = meetings_dashboard(typed[MEETINGS], MARCH, meeting_types=["Cerimônia"], attended=True, name_pattern="daily")
+    assert sorted(r.name for r in page.rows.collect()) == ["Daily", "daily extra"]
+    head = one(page.headline)
+    assert (head.total, head.attended, head.minutes) == (2, 2, 30)
+    assert {r.meeting_type: r.minutes for r in page.breakdowns["type_minutes"].collect()} == {"Cerimônia": 30}
+
+
+def test_improvements_page_lists_what_it_counts(typed):
+    from squadmetrics.plans.dashboards import improvements_dashboard
+
+    page = improvements_dashboard(typed[IMPROVEMENTS], MARCH, statuses=["Proposta", "Implementada"])
+    head = one(page.headline)
+    assert (head.team_id, head.total, head.applied, head.pending) == (1, 3, 2, 1)
+    assert page.rows.count() == head.total
