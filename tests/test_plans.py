@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import rows_of_spark
 from squadmetrics import operators as ops
@@ -90,3 +91,22 @@ def test_active_day_estimate_within_five_percent(spark, data_root, folder):
     assert set(exact) == set(estimate)
     for team, days in exact.items():
         assert abs(estimate[team] - days) <= 0.05 * days
+
+
+def test_shares_sum_to_the_non_null_part(spark, data_root):
+    docs = scoped(spark, str(data_root / "odd"), DELIVERABLES).cache()
+    shares = {}
+    for r in ops.deliverable_type_share(docs).collect():
+        shares[r.team_id] = shares.get(r.team_id, 0.0) + r.pct
+    totals = {r.team_id: (r.total, r.known) for r in docs.groupBy("team_id").agg(
+        F.count(F.lit(1)).alias("total"), F.count("doc_type").alias("known")).collect()}
+    for team, total_pct in shares.items():
+        total, known = totals[team]
+        assert total_pct == pytest.approx(100.0 * known / total)
+
+
+def test_applied_plus_pending_is_total(spark, data_root):
+    from squadmetrics.sources.schemas import IMPROVEMENTS
+
+    rows = ops.improvement_kpis(scoped(spark, str(data_root / "odd"), IMPROVEMENTS)).collect()
+    assert rows and all(r.applied + r.pending == r.total for r in rows)

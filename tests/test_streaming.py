@@ -85,3 +85,26 @@ def test_alerts_track_the_whole_input(spark, data_root, tmp_path):
         + [(r.team_id, "low_prioritization") for r in ops.alert_low_prioritization(rev).collect()]
     )
     assert got == expected
+
+
+def test_team_kpis_survive_restart(spark, data_root, tmp_path):
+    src = str(data_root / "sf0.001")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    parts = _parts(src, ["melhorias", "cerimonias_reunioes", "documentos_criterios"], 2)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    _land(str(landing), parts[:1])
+    streams.start_team_kpis(spark, str(landing), out, ck, PERIOD).awaitTermination()
+    _land(str(landing), parts[1:])
+    for _ in range(2):
+        streams.start_team_kpis(spark, str(landing), out, ck, PERIOD).awaitTermination()
+    got = {r.team_id: r for r in streams.read_latest(spark, out, ["team_id"], streams.TEAM_KPIS_SCHEMA).collect()}
+    scoped = ops.scope_datasets(
+        {n: load_records(spark, src, n) for n in ("improvements", "meetings", "deliverables")}, *PERIOD
+    )
+    for r in ops.deliverable_kpis(scoped["deliverables"]).collect():
+        assert (got[r.team_id].deliverables_total, got[r.team_id].deliverable_minutes) == (r.total, r.minutes)
+    for r in ops.meeting_kpis(scoped["meetings"]).collect():
+        assert (got[r.team_id].meetings_total, got[r.team_id].meetings_attended) == (r.total, r.attended)
+    for r in ops.improvement_kpis(scoped["improvements"]).collect():
+        assert (got[r.team_id].improvements_total, got[r.team_id].improvements_applied) == (r.total, r.applied)
