@@ -186,3 +186,11 @@ def test_improvements_page_lists_what_it_counts(typed):
     head = one(page.headline)
     assert (head.team_id, head.total, head.applied, head.pending) == (1, 3, 2, 1)
     assert page.rows.count() == head.total
+
+
+def test_report_rows_vote_the_same_productive_day(march):
+    from squadmetrics.plans.reports import report_rows
+
+    r = one(report_rows(march))
+    assert (r.best_day, r.best_score) == (D(2024, 3, 7), 4)
+    assert (r.rows_total, r.imp_total, r.dlv_total) == (17, 5, 4)
