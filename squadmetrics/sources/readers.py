@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from squadmetrics.sources.schemas import ALL_ACTIVITY_DATASETS, dataset
 from squadmetrics.sources.typing import type_records
@@ -18,8 +19,7 @@ def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet")
     ds = dataset(name)
     if fmt == "parquet":
         df = spark.read.parquet(f"{folder}/{ds.sheet}.parquet")
-        # Project to the fixed layout so extra export columns never leak in.
-        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in ds.raw_struct.fields])
+        return to_raw_layout(name, df)
     if fmt == "csv":
         return read_sheet_csv(spark, f"{folder}/{ds.sheet}", ds.raw_schema)
     raise ValueError(f"unsupported export format {fmt!r}")
@@ -29,6 +29,29 @@ def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet")
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+# Columns every export must carry; any other sheet column may be missing.
+REQUIRED_COLUMNS = ("team_id", "row_id", "question_id")
+
+
+def to_raw_layout(name: str, df: DataFrame) -> DataFrame:
+    """Project an export onto the fixed raw layout of dataset ``name``.
+
+    Extra export columns are dropped; a missing sheet column (an older sheet
+    version) becomes a null column so typing still yields every row. Missing
+    key columns raise.
+    """
+    present = set(df.columns)
+    cols = []
+    for f in dataset(name).raw_struct.fields:
+        if f.name in present:
+            cols.append(df[f.name].cast(f.dataType).alias(f.name))
+        elif f.name in REQUIRED_COLUMNS:
+            raise ValueError(f"export of {name!r} lacks the key column {f.name!r}")
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
 def read_sheet_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """CSV in the sheet layout: header row, quoted multi-line text, '' kept as ''."""
     return (

@@ -129,3 +129,37 @@ def test_equal_scores_go_to_the_earlier_table(spark):
     imp = type_records(IMPROVEMENTS, raw_frame(spark, IMPROVEMENTS, [dict(data_proposta="03/03/2024")] * 2))
     r = ops.most_productive_day(mtg, docs, imp).collect()
     assert [(x.day, x.score) for x in r] == [(D(2024, 3, 1), 2)]
+
+
+def test_missing_optional_column_reads_as_null(spark, tmp_path):
+    from squadmetrics.sources.readers import load_records
+
+    raw = raw_frame(spark, MEETINGS, [dict(data="01/03/2024", resultado="ok"), dict(data="02/03/2024")])
+    raw.drop("resultado", "objetivo").write.parquet(str(tmp_path / "cerimonias_reunioes.parquet"))
+    typed = load_records(spark, str(tmp_path), MEETINGS)
+    assert typed.columns[-2:] == ["outcome", "loaded_at"]
+    assert [(r.held_on, r.outcome, r.goal) for r in typed.orderBy("held_on").collect()] == [
+        (D(2024, 3, 1), None, None), (D(2024, 3, 2), None, None)]
+
+
+def test_missing_key_column_raises(spark, tmp_path):
+    from squadmetrics.sources.readers import load_records
+
+    raw_frame(spark, MEETINGS, [dict(data="01/03/2024")]).drop("team_id").write.parquet(
+        str(tmp_path / "cerimonias_reunioes.parquet"))
+    with pytest.raises(ValueError):
+        load_records(spark, str(tmp_path), MEETINGS)
+
+
+def test_reports_without_a_backlog_table(spark):
+    from squadmetrics.plans.reports import context_report, summary_report
+    from squadmetrics.sources.schemas import QUESTIONS
+
+    mtg = meetings(spark, [dict(data="01/03/2024", tipo="Cerimônia", duracao_minutos="30", presente="SIM")])
+    # A made-up question that asks for the backlog topic.
+    asks = type_records(QUESTIONS, raw_frame(spark, QUESTIONS, [dict(question_id=1, pergunta="prioridade?")]))
+    report = context_report(ops.route_questions(asks), {MEETINGS: mtg}).orderBy("section_no").collect()
+    assert [r.section for r in report] == ["backlog", "meetings", "volumes", "key_metrics"]
+    assert "n/d" in report[0].text
+    summary = summary_report({MEETINGS: mtg}).orderBy("section_no").collect()
+    assert [r.section for r in summary] == ["overview", "meetings", "recommendations"]
