@@ -35,8 +35,13 @@ def scoped_bundle(
 def shared_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for this run under the cluster's shared checkpoint folder.
 
-    ``spark.checkpoint.dir`` names storage every executor can reach; when it
-    is unset the session's warehouse folder is used.
+    The SparkContext's checkpoint folder or ``spark.checkpoint.dir`` names
+    storage every executor can reach; when neither is set the session's
+    warehouse folder is used.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    base = (
+        spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return f"{base.rstrip('/')}/squadmetrics/{label}-{uuid.uuid4().hex}"
