@@ -7,7 +7,7 @@ The ``time_axis`` is the typed date column that periods and daily series use.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql.types import StructType
 
@@ -42,7 +42,6 @@ class Dataset:
     raw_schema: str
     typed_schema: str
     time_axis: str | None
-    sheet_columns: tuple[str, ...] = field(default=())
 
     @property
     def raw_struct(self) -> StructType:
@@ -72,10 +71,6 @@ DATASETS: dict[str, Dataset] = {
             "status string, impact string, loaded_at timestamp"
         ),
         time_axis="proposed_on",
-        sheet_columns=(
-            "melhoria_id", "data_proposta", "melhoria_proposta", "descricao_detalhada",
-            "beneficio_esperado", "melhoria_aplicada", "data_aplicacao", "status", "impacto",
-        ),
     ),
     MEETINGS: Dataset(
         name=MEETINGS,
@@ -91,10 +86,6 @@ DATASETS: dict[str, Dataset] = {
             "outcome string, loaded_at timestamp"
         ),
         time_axis="held_on",
-        sheet_columns=(
-            "data", "tipo", "nome", "presente", "duracao_minutos", "participantes",
-            "objetivo", "decisoes_acoes", "resultado",
-        ),
     ),
     DELIVERABLES: Dataset(
         name=DELIVERABLES,
@@ -110,10 +101,6 @@ DATASETS: dict[str, Dataset] = {
             "loaded_at timestamp"
         ),
         time_axis="delivered_on",
-        sheet_columns=(
-            "data", "tipo_documento", "nome_documento", "tempo_minutos", "criterios_aceite",
-            "template_padronizado", "status", "observacoes",
-        ),
     ),
     BACKLOG_REVIEWS: Dataset(
         name=BACKLOG_REVIEWS,
@@ -130,10 +117,6 @@ DATASETS: dict[str, Dataset] = {
             "loaded_at timestamp"
         ),
         time_axis="reviewed_on",
-        sheet_columns=(
-            "data_avaliacao", "periodo", "total_historias", "historias_prioridade_definida",
-            "historias_criterio_aceite", "status", "observacoes",
-        ),
     ),
     QUESTIONS: Dataset(
         name=QUESTIONS,
