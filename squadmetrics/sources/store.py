@@ -64,6 +64,15 @@ def read_store(
     return df.select(*ds.typed_columns, *(["month"] if keep_month else []))
 
 
+def read_store_bundle(spark: SparkSession, store_dir: str, names, batch_id: str | None = None) -> dict[str, DataFrame]:
+    """Stored typed tables keyed by dataset, with ``month`` kept for partition pruning.
+
+    This is the input to use at scale: the text is already typed, and period
+    filters on the time axis skip the months outside the period.
+    """
+    return {n: read_store(spark, store_dir, n, batch_id, keep_month=True) for n in names}
+
+
 def land_exports(
     spark: SparkSession, raw: Mapping[str, DataFrame], store_dir: str, batch_id: str
 ) -> DataFrame:

@@ -95,3 +95,24 @@ def test_csv_exports_type_like_parquet_exports(spark, data_root, scratch):
         from_csv = load_records(spark, scratch, name, fmt="csv")
         from_parquet = load_records(spark, src, name)
         assert Counter(rows_of_spark(from_csv)) == Counter(rows_of_spark(from_parquet)), name
+
+
+def test_jobs_on_the_typed_store_match_the_raw_exports(spark, data_root, scratch):
+    """Land once, then read the typed store: same figures as typing the raw exports each time."""
+    from squadmetrics import operators as ops
+    from squadmetrics.operators.filters import scope_datasets
+    from squadmetrics.plans.reports import summary_report
+    from squadmetrics.sources.readers import load_records, read_raw
+    from squadmetrics.sources.schemas import ALL_ACTIVITY_DATASETS
+    from squadmetrics.sources.store import read_store_bundle
+
+    src = str(data_root / "odd")
+    land_exports(spark, {n: read_raw(spark, src, n) for n in ALL_ACTIVITY_DATASETS}, scratch, "full")
+    period = ("2024-01-01", "2025-12-31")
+    stored = scope_datasets(read_store_bundle(spark, scratch, ALL_ACTIVITY_DATASETS), *period)
+    raw = scope_datasets({n: load_records(spark, src, n) for n in ALL_ACTIVITY_DATASETS}, *period)
+    assert Counter(rows_of_spark(ops.deliverable_kpis(stored["deliverables"]))) == Counter(
+        rows_of_spark(ops.deliverable_kpis(raw["deliverables"])))
+    assert Counter(rows_of_spark(summary_report(stored))) == Counter(rows_of_spark(summary_report(raw)))
+    plan = ops.meeting_kpis(stored["meetings"])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "month" in plan
