@@ -14,6 +14,7 @@ Layout:
 - ``plans``: dashboards, reports and the organisation scorecard.
 - ``streaming``: incremental versions of the landing and headline jobs.
 - ``jobs``: ready-made jobs that read the raw tables from a folder.
+- ``session``: the Spark settings the plans are designed for.
 """
 
-__all__ = ["functions", "sources", "operators", "plans", "streaming", "jobs"]
+__all__ = ["functions", "sources", "operators", "plans", "streaming", "jobs", "session"]
