@@ -247,14 +247,27 @@ def backlog_priority_trend(reviews: DataFrame, by: By = TEAM) -> DataFrame:
     """Prioritisation rate of the latest review minus the earliest, in points.
 
     Reviews are ordered by (reviewed_on, row_id); groups need two usable rows.
+    The raw reviews are first reduced per group and day with ``min_by`` /
+    ``max_by`` on ``row_id`` (a hash aggregate); only those daily rows are
+    then ordered to find the first and last day.
     """
     keys = as_by(by)
     usable = reviews.where(
         F.col("reviewed_on").isNotNull() & F.col("stories").isNotNull() & F.col("prioritized").isNotNull()
     )
-    order = F.struct("reviewed_on", "row_id", "prioritized", "stories")
+    per_day = usable.groupBy(*keys, "reviewed_on").agg(
+        rows().alias("n"),
+        F.min_by("prioritized", "row_id").alias("first_prioritized"),
+        F.min_by("stories", "row_id").alias("first_stories"),
+        F.max_by("prioritized", "row_id").alias("last_prioritized"),
+        F.max_by("stories", "row_id").alias("last_stories"),
+    )
+    first = F.struct("reviewed_on", F.col("first_prioritized").alias("prioritized"),
+                     F.col("first_stories").alias("stories"))
+    last = F.struct("reviewed_on", F.col("last_prioritized").alias("prioritized"),
+                    F.col("last_stories").alias("stories"))
     agg = grouped_agg(
-        usable, keys, rows().alias("n"), F.min(order).alias("first"), F.max(order).alias("last")
+        per_day, keys, F.sum("n").alias("n"), F.min(first).alias("first"), F.max(last).alias("last")
     ).where(F.col("n") >= 2)
     first_pct = pct("first.prioritized", "first.stories")
     last_pct = pct("last.prioritized", "last.stories")
