@@ -163,3 +163,41 @@ def test_reports_without_a_backlog_table(spark):
     assert "n/d" in report[0].text
     summary = summary_report({MEETINGS: mtg}).orderBy("section_no").collect()
     assert [r.section for r in summary] == ["overview", "meetings", "recommendations"]
+
+
+def test_period_preset_filter_keeps_the_resolved_days(spark):
+    df = meetings(spark, [dict(data=d) for d in ["31/12/2024", "01/01/2025", "31/01/2025", "01/02/2025"]])
+    kept = ops.filter_period_preset(df, "held_on", "previous_month", "2025-02-14")
+    assert sorted(r.held_on for r in kept.collect()) == [D(2025, 1, 1), D(2025, 1, 31)]
+
+
+def test_checkpoint_folder_is_required():
+    from squadmetrics.session import checkpoint_dir
+
+    class Context:
+        def __init__(self):
+            self.applied = None
+
+        def getCheckpointDir(self):
+            return self.applied
+
+        def setCheckpointDir(self, folder):
+            self.applied = folder
+
+    class Conf:
+        def __init__(self, value):
+            self.value = value
+
+        def get(self, key, default=None):
+            return self.value if key == "spark.checkpoint.dir" else default
+
+    class Session:
+        def __init__(self, value):
+            self.sparkContext = Context()
+            self.conf = Conf(value)
+
+    with pytest.raises(ValueError):
+        checkpoint_dir(Session(None))
+    session = Session("hdfs://shared/checkpoints")
+    assert checkpoint_dir(session) == "hdfs://shared/checkpoints"
+    assert session.sparkContext.getCheckpointDir() == "hdfs://shared/checkpoints"
