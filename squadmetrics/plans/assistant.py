@@ -84,6 +84,17 @@ def _call_model(model: Model):
     return run
 
 
+def model_input(prompts: DataFrame) -> DataFrame:
+    """(question_id, prompt) of the questions the model answers, spread by question.
+
+    The joins that build the prompts leave rows grouped by team, and one team
+    may ask a large share of all questions; hashing on ``question_id`` gives
+    every task a similar number of model calls.
+    """
+    has_data = F.coalesce(F.col("has_data"), F.lit(False))
+    return prompts.where(has_data).select("question_id", "prompt").repartition("question_id")
+
+
 def answer_questions(
     questions: DataFrame,
     bundle: Mapping[str, DataFrame],
@@ -106,10 +117,7 @@ def answer_questions(
     checkpoint_dir(questions.sparkSession)
     # The prompts are stored once so the report figures are not recomputed for the join below.
     base = base.checkpoint(eager=True)
-    # Spread the calls by question: the joins above leave rows grouped by team, and
-    # one team may ask a large share of all questions.
-    to_ask = base.where(~no_data).select("question_id", "prompt").repartition("question_id")
-    answered = to_ask.mapInPandas(_call_model(model), ANSWER_SCHEMA).checkpoint(eager=True)
+    answered = model_input(base).mapInPandas(_call_model(model), ANSWER_SCHEMA).checkpoint(eager=True)
     joined = base.join(answered, on="question_id", how="left")
     failed = F.coalesce(F.col("failed"), F.lit(False))
     answer = (
