@@ -116,3 +116,14 @@ def test_jobs_on_the_typed_store_match_the_raw_exports(spark, data_root, scratch
     assert Counter(rows_of_spark(summary_report(stored))) == Counter(rows_of_spark(summary_report(raw)))
     plan = ops.meeting_kpis(stored["meetings"])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "month" in plan
+
+
+def test_job_output_folders_are_fresh_and_shared(spark):
+    from squadmetrics.jobs.common import shared_work_dir
+    from squadmetrics.session import checkpoint_dir, recommended_conf
+
+    base = checkpoint_dir(spark)
+    first, second = shared_work_dir(spark, "export"), shared_work_dir(spark, "export")
+    assert first != second
+    assert first.startswith(base.rstrip("/")) and second.startswith(base.rstrip("/"))
+    assert recommended_conf()["spark.sql.adaptive.skewJoin.enabled"] == "true"
