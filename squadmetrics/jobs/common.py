@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from squadmetrics.operators.filters import scope_dataset
+from squadmetrics.session import checkpoint_dir
 from squadmetrics.sources.readers import load_records
 
 # Reporting period of the headline jobs: two full calendar years, both ends inclusive.
@@ -33,15 +34,9 @@ def scoped_bundle(
 
 
 def shared_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder for this run under the cluster's shared checkpoint folder.
+    """A fresh folder for this run under the shared checkpoint folder.
 
-    The SparkContext's checkpoint folder or ``spark.checkpoint.dir`` names
-    storage every executor can reach; when neither is set the session's
-    warehouse folder is used.
+    Nothing removes it: a job that writes there leaves a full copy of its
+    output, so callers that want to keep or clean it name their own folder.
     """
-    base = (
-        spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.checkpoint.dir", None)
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
-    return f"{base.rstrip('/')}/squadmetrics/{label}-{uuid.uuid4().hex}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/squadmetrics/{label}-{uuid.uuid4().hex}"

@@ -7,6 +7,8 @@ from a running session.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 # Settings the plans rely on: adaptive execution (runtime broadcast choice,
@@ -29,14 +31,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, as the session names it.
 
     Uses the SparkContext's checkpoint folder, else ``spark.checkpoint.dir``
-    (which it then applies to the context). Raises when neither is set, since
-    a machine-local folder would not survive the loss of an executor.
+    (which it then applies to the context). When neither is set, a session that
+    runs in a single process gets a folder under its warehouse; a cluster
+    raises, since a machine-local folder would not survive the loss of an
+    executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and re.fullmatch(r"local(\[.*\])?", sc.master):
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     if not configured:
         raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
     sc.setCheckpointDir(configured)
