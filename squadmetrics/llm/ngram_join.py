@@ -34,7 +34,7 @@ BLOCK_SHINGLES = 1 << 20
 # Candidates may fall this far below the threshold in the estimate from the
 # minima: three standard deviations at a similarity of 0.8.
 _SLACK = 3 * math.sqrt(0.8 * 0.2 / MINIMA)
-_FACTORS = np.random.default_rng(3).integers(1, 1 << 32, (2, MINIMA), dtype=np.uint32) | np.uint32(1)
+_FACTORS = np.random.default_rng(3).integers(1, 1 << 32, MINIMA, dtype=np.uint32) | np.uint32(1)
 
 
 def runs_for(recall: float, depth: int = MAX_DEPTH) -> int:
@@ -64,20 +64,20 @@ def near_duplicates(
     smallest ``text_key``. Other columns are ignored, whatever their names.
     """
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    described = written(_described(docs), "shingle-minima")
+    described = written(_described(docs, threshold, runs_for(recall)), "shingle-minima")
     sets = (
         described.where("size > 0")
         .groupBy("set_key")
-        .agg(F.count("*").alias("copies"), F.min("text_key").alias("text_key"), F.first("minima").alias("minima"), F.first("size").alias("size"))
+        .agg(F.count("*").alias("copies"), F.min("text_key").alias("text_key"), *(F.first(c).alias(c) for c in ("minima", "paths", "size")))
     )
     sets = written(sets, "shingle-sets")
-    likely = connected_components(_candidates(sets, threshold, runs_for(recall)), "set_key", "root")
+    likely = connected_components(_candidates(sets, threshold), "set_key", "root")
     likely = written(likely.withColumnsRenamed({"node": "set_key", "component": "group"}), "shingle-groups")
-    exact = written(_compared(docs, sets.drop("minima").join(likely, "set_key"), threshold), "shingle-links")
+    exact = written(_compared(docs, sets.drop("minima", "paths").join(likely, "set_key"), threshold), "shingle-links")
     classes = connected_components(exact, "set_key", "root").withColumnsRenamed({"node": "set_key", "component": "class"})
     linked = exact.groupBy("set_key").agg(F.sum("links").alias("links"))
     members = (
-        described.drop("minima", "size")
+        described.drop("minima", "paths", "size")
         .join(sets.select("set_key", "copies"), "set_key", "left")
         .join(linked.join(classes, "set_key", "left"), "set_key", "left")
         .withColumn("class", F.coalesce("class", "set_key"))
@@ -107,37 +107,61 @@ def without_near_duplicates(docs: DataFrame, text: str = "text", id: str = "doc_
     return alone.unionByName(kept.where("_links > 0").dropDuplicates([id, "_text_key"])).select(*docs.columns)
 
 
-def _described(docs: DataFrame) -> DataFrame:
-    """Per row its set's key (null without words), size and minima."""
+def _described(docs: DataFrame, threshold: float, runs: int) -> DataFrame:
+    """Per row its set's key (null without words), size, minima and first buckets in all ``runs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = np.arange(1, runs + 1, dtype=np.uint64)
+        sampled = [_sampled(start, threshold) for start in starts]
+        position, start = np.concatenate(sampled), np.repeat(starts, [len(s) for s in sampled])
         for batch in batches:
-            keys, sizes, minima = [], [], []
+            keys, sizes, minima, paths = [], [], [], []
             for shingles in shingle_sets(batch.column("text")):
                 sizes.append(len(shingles))
-                keys.append(int(mixed(shingles).sum(dtype=np.uint64).view(np.int64)) if len(shingles) else None)
-                minima.append(_minima(shingles).tobytes() if len(shingles) else None)
-            columns = [batch.column("id"), batch.column("text_key"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()), pa.array(minima, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "text_key", "set_key", "size", "minima"])
+                if len(shingles):
+                    first = _minima(shingles)
+                    keys.append(int(mixed(shingles).sum(dtype=np.uint64).view(np.int64)))
+                    minima.append(first.astype(np.uint16).tobytes())
+                    paths.append(_children(start, position, first[position]))
+                else:
+                    for column in (keys, minima, paths):
+                        column.append(None)
+            kinds = {"set_key": pa.int64(), "size": pa.int32(), "minima": pa.binary(), "paths": pa.list_(pa.int64())}
+            made = [pa.array(c, kind) for c, kind in zip((keys, sizes, minima, paths), kinds.values(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_key"), *made], ["id", "text_key", *kinds])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, text_key long, set_key long, size int, minima binary")
+    return docs.mapInArrow(run, f"id {kind}, text_key long, set_key long, size int, minima binary, paths array<long>")
 
 
 def _minima(shingles: np.ndarray) -> np.ndarray:
-    """For each random order of the hashes, 16 bits of the shingle that comes first."""
-    low = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(MINIMA, 0xFFFFFFFF, np.uint32)
-    for start in range(0, len(low), 2048):
-        np.minimum(least, (_FACTORS[0][:, None] * low[start : start + 2048]).min(1), out=least)
-    return ((least * _FACTORS[1]) >> np.uint32(16)).astype(np.uint16)
+    """The shingle that comes first in each of the random orders."""
+    high = (shingles >> np.uint64(32)).astype(np.uint32)
+    least, first = np.full(MINIMA, 0xFFFFFFFF, np.uint32), np.zeros(MINIMA, np.int64)
+    for start in range(0, len(high), 2048):
+        values = _FACTORS[:, None] * high[start : start + 2048]
+        at = values.argmin(1)
+        value = values[np.arange(MINIMA), at]
+        first = np.where(value < least, start + at, first)
+        least = np.minimum(least, value)
+    return shingles[first]
 
 
-def _candidates(sets: DataFrame, threshold: float, runs: int) -> DataFrame:
+def _sampled(path: np.uint64, threshold: float) -> np.ndarray:
+    """The positions at which a bucket is split: each with probability 1 / (threshold * MINIMA), the same for all its sets."""
+    chance = mixed(mixed(np.array([path], np.uint64)) + mixed(np.arange(1, MINIMA + 1, dtype=np.uint64)))
+    return np.flatnonzero(chance < np.uint64(int(2.0**64 / (threshold * MINIMA))))
+
+
+def _children(path, position: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The buckets that hold the sets with these ``values`` at the ``position``s where ``path`` is split."""
+    return mixed(mixed(path * np.uint64(0x9E3779B97F4A7C15) + position.astype(np.uint64)) + values).view(np.int64)
+
+
+def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     """Links ``set_key, root`` between sets that met in a bucket and look similar."""
     minima = sets.select("set_key", "minima")
-    start = minima.withColumn("paths", F.sequence(F.lit(1).cast("long"), F.lit(runs).cast("long")))
-    nodes = written(_split(start, threshold), "paths")
+    nodes = sets.select("set_key", F.explode("paths").alias("path"))
     found = None
     for depth in range(1, MAX_DEPTH + 1):
         sizes = nodes.groupBy("path").count().where("count > 1")
@@ -155,32 +179,20 @@ def _candidates(sets: DataFrame, threshold: float, runs: int) -> DataFrame:
 
 
 def _split(rows: DataFrame, threshold: float) -> DataFrame:
-    """The child buckets ``path, set_key`` of each set's buckets ``paths``.
-
-    A bucket samples each position with probability 1 / (threshold * MINIMA),
-    the same ones for all its sets, and parts its sets by their minimum there.
-    """
-    positions = np.arange(MINIMA, dtype=np.uint64)
-    limit = np.uint64(int(2.0**64 / (threshold * MINIMA)))
+    """The child buckets ``path, set_key`` of each set's buckets ``paths``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chosen: dict[int, np.ndarray] = {}
+        sampled: dict[int, np.ndarray] = {}
         for batch in batches:
-            paths, owners = [], []
-            keys = batch.column("set_key").to_pylist()
-            for key, minima, own in zip(keys, batch.column("minima").to_pylist(), batch.column("paths").to_pylist(), strict=True):
+            paths, owners = [np.empty(0, np.int64)], []
+            for key, minima, own in zip(*(batch.column(c).to_pylist() for c in ("set_key", "minima", "paths")), strict=True):
                 values = np.frombuffer(minima, np.uint16)
-                for path in own:
-                    at = chosen.get(path)
-                    if at is None:
-                        seed = mixed(np.array([path], np.int64).view(np.uint64))
-                        at = chosen[path] = np.flatnonzero(mixed(seed + mixed(positions + np.uint64(1))) < limit)
-                    if len(at):
-                        node = np.array([path], np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-                        paths.append(mixed(mixed(node + at.astype(np.uint64)) + values[at]).view(np.int64))
-                        owners += [key] * len(at)
-            if paths:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(paths)), pa.array(owners, pa.int64())], ["path", "set_key"])
+                for path in np.array(own, np.int64).view(np.uint64):
+                    if (at := sampled.get(path)) is None:
+                        at = sampled[path] = _sampled(path, threshold)
+                    paths.append(_children(path, at, values[at]))
+                    owners += [key] * len(at)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(paths)), pa.array(owners, pa.int64())], ["path", "set_key"])
 
     return rows.select("set_key", "minima", "paths").mapInArrow(run, "path long, set_key long")
 

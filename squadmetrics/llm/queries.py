@@ -6,9 +6,15 @@ per name, and returns one lazy DataFrame over the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from squadmetrics.llm import bpe, embedding_dedup, mixing, multi_index, ngram_join, sharding, wrappers
 
-from squadmetrics.llm import ngram_join
+SHARDS = 8
+RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,3 +24,45 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, class_id, n_links, kept`` for every document: near-duplicate classes of texts."""
     return ngram_join.near_duplicates(_table(spark, data_dir, "documents")).drop("text_key")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``query_id, rank, vec_id, score``: the 20 nearest embeddings of every twentieth one."""
+    embeddings = _table(spark, data_dir, "embeddings")
+    return multi_index.nearest(embeddings, embeddings.vec_id % 20 == 0)
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``page_id, url, text, n_chars``: the article of every page."""
+    return wrappers.article_texts(_table(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``vec_id, n_links, component_id, kept`` for every embedding."""
+    return embedding_dedup.near_duplicates(_table(spark, data_dir, "embeddings"))
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256``: every text encoded and decoded again.
+
+    The rank file is looked for in ``tokenizer_dir``, by default the folder
+    that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    ranks = bpe.read_ranks(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    encoded = _table(spark, data_dir, "documents").select("doc_id", bpe.token_ids(F.col("text"), ranks).alias("ids"))
+    both = encoded.select("doc_id", "ids", bpe.decoded(F.col("ids"), ranks).alias("decoded"))
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return both.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard and place in it; sizes are near equal, so no shard is named for a larger number of them."""
+    placed = sharding.sharded(_table(spark, data_dir, "documents"), SHARDS)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot"
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id, size, source_size, target, taken, copies``: how much of every document the mix of sources takes."""
+    return mixing.mixed(_table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "copies")
