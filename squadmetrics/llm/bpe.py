@@ -4,13 +4,14 @@ A text is cut by the split pattern and every piece is encoded on its own. An
 automaton over the vocabulary finds all tokens in a piece; encoding walks from
 longest match to longest match and steps back where a token cannot follow the
 one before it. Two tokens can be neighbours exactly when merging their joined
-bytes gives the two back, which is remembered per pair. A sequence of such
+bytes would give the two back, which is remembered per pair. A sequence of such
 neighbours is unique, so the result equals that of the merge rules.
 """
 
 from __future__ import annotations
 
 import base64
+import struct
 from functools import lru_cache
 
 import ahocorasick
@@ -24,78 +25,111 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # What a Python worker remembers before it starts afresh: pieces, and pairs of tokens.
-REMEMBERED = 400_000
+REMEMBERED = 500_000
 LONGEST_REMEMBERED = 64
 
 
+class _Known(dict):
+    """Packed ids by piece, made when first asked for; only short pieces are kept."""
+
+    def __init__(self, encode_piece):
+        self.encode_piece = encode_piece
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = struct.pack(f"<{len(found)}I", *found) if (found := self.encode_piece(piece.encode())) else b""
+        if len(piece) <= LONGEST_REMEMBERED:
+            self[piece] = ids
+        return ids
+
+
 class Codec:
     """Encodes and decodes with the ranks in ``table``: lines of a token in base64, a space and its rank."""
 
     def __init__(self, table: bytes, pattern: str = SPLIT_PATTERN):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, table.splitlines())}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.lengths = {rank: len(token) for rank, token in self.tokens.items()}
         self.pieces = regex.compile(pattern).findall
         self.matches = ahocorasick.Automaton()
+        # The two tokens that each token was merged from; a single byte is its own.
+        self.halves: dict[int, tuple[int, int]] = {}
         for token, rank in self.ranks.items():
-            if self.merged(token) == [token]:
-                self.matches.add_word(token.decode("latin-1"), (len(token), rank))
+            before, last = [[], *self.merges(token)][-2:]
+            if last == [token]:
+                self.matches.add_word(token.decode("latin-1"), rank)
+                self.halves[rank] = (self.ranks[before[0]], self.ranks[before[1]]) if len(before) == 2 else (rank, rank)
         self.matches.make_automaton()
-        self.known: dict[str, bytes] = {}
+        self.known = _Known(self.encode_piece)
         self.neighbours: dict[tuple[int, int], bool] = {}
 
-    def merged(self, data: bytes) -> list[bytes]:
-        """``data`` after all merges, lowest rank first; quadratic, for single tokens and pairs."""
-        parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+    def merges(self, data: bytes) -> list[list[bytes]]:
+        """``data`` as single bytes and after each merge, lowest rank first; quadratic, for the tokens themselves."""
+        states = [[data[i : i + 1] for i in range(len(data))]]
+        while len(parts := states[-1]) > 1:
             rank, i = min((self.ranks.get(a + b, 1 << 62), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
             if rank == 1 << 62:
                 break
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts
+            states.append([*parts[:i], parts[i] + parts[i + 1], *parts[i + 2 :]])
+        return states
 
     def can_follow(self, first: int, second: int) -> bool:
+        """Whether two tokens stay apart when their joined bytes are merged.
+
+        Goes back through the merges that made them. Whatever stood on both
+        sides of the border at one time must not have merged before either side
+        was taken into a larger token; of equal ranks the leftmost merges first.
+        """
         answer = self.neighbours.get((first, second))
         if answer is None:
             if len(self.neighbours) > REMEMBERED:
                 self.neighbours.clear()
-            pair = [self.tokens[first], self.tokens[second]]
-            answer = self.neighbours[first, second] = self.merged(pair[0] + pair[1]) == pair
+            left, right, left_taken, right_taken, answer = first, second, 1 << 62, 1 << 62, True
+            while True:
+                joined = self.ranks.get(self.tokens[left] + self.tokens[right])
+                if joined is not None and joined < left_taken and joined <= right_taken:
+                    answer = False
+                    break
+                made = [-1 if self.lengths[t] == 1 else t for t in (left, right)]
+                if made == [-1, -1]:
+                    break
+                if made[0] > made[1]:
+                    left_taken, left = left, self.halves[left][1]
+                else:
+                    right_taken, right = right, self.halves[right][0]
+            self.neighbours[first, second] = answer
         return answer
 
     def encode_piece(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
-        text = piece.decode("latin-1")
+        text, lengths, neighbours = piece.decode("latin-1"), self.lengths, self.neighbours
         starting: list[list[int]] = [[] for _ in text]
-        for end, (length, token) in self.matches.iter(text):
-            starting[end - length + 1].append(token)
-        found: list[int] = []
-        at = 0
+        for end, token in self.matches.iter(text):
+            starting[end - lengths[token] + 1].append(token)
+        found = starting[0][-1:]
+        at = lengths[found[0]]
         while at < len(text):
             options = starting[at]
-            while options and found and not self.can_follow(found[-1], options[-1]):
+            while options:
+                pair = found[-1], options[-1]
+                if neighbours[pair] if pair in neighbours else self.can_follow(*pair):
+                    found.append(pair[1])
+                    at += lengths[pair[1]]
+                    break
                 options.pop()
-            if options:
-                found.append(options[-1])
-                at += len(self.tokens[options[-1]])
             else:
-                at -= len(self.tokens[found.pop()])
+                at -= lengths[found.pop()]
                 starting[at].pop()
+                if not found:
+                    found.append(starting[0][-1])
+                    at = lengths[found[0]]
         return found
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        known, packed = self.known, []
-        if len(known) > REMEMBERED:
-            known.clear()
-        for piece in self.pieces(text):
-            ids = known.get(piece)
-            if ids is None:
-                ids = np.array(self.encode_piece(piece.encode()), "<u4").tobytes()
-                if len(piece) <= LONGEST_REMEMBERED:
-                    known[piece] = ids
-            packed.append(ids)
-        return b"".join(packed)
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        return b"".join(map(self.known.__getitem__, self.pieces(text)))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))

@@ -11,53 +11,58 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadmetrics.llm import bpe, embedding_dedup, mixing, multi_index, ngram_join, sharding, wrappers
+from squadmetrics.llm import bpe, embedding_dedup, line_dedup, mixing, multi_index, ngram_join, sharding, toxicity, wrappers
 
 SHARDS = 8
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, class_id, n_links, kept`` for every document: near-duplicate classes of texts."""
-    return ngram_join.near_duplicates(_table(spark, data_dir, "documents")).drop("text_key")
+    return ngram_join.near_duplicates(table(spark, data_dir, "documents")).drop("text_key")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """``query_id, rank, vec_id, score``: the 20 nearest embeddings of every twentieth one."""
-    embeddings = _table(spark, data_dir, "embeddings")
+    embeddings = table(spark, data_dir, "embeddings")
     return multi_index.nearest(embeddings, embeddings.vec_id % 20 == 0)
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """``page_id, url, text, n_chars``: the article of every page."""
-    return wrappers.article_texts(_table(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+    return wrappers.article_texts(table(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every embedding."""
-    return embedding_dedup.near_duplicates(_table(spark, data_dir, "embeddings"))
+    return embedding_dedup.near_duplicates(table(spark, data_dir, "embeddings"))
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256``: every text encoded and decoded again.
+def encoded(spark: SparkSession, docs: DataFrame, *columns: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """``columns`` of ``docs`` with ``token_ids``, and their ``decoded`` bytes, which cost nothing unless they are used.
 
     The rank file is looked for in ``tokenizer_dir``, by default the folder
     that the environment variable ``TOKENIZER_DIR`` names.
     """
     ranks = bpe.read_ranks(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    encoded = _table(spark, data_dir, "documents").select("doc_id", bpe.token_ids(F.col("text"), ranks).alias("ids"))
-    both = encoded.select("doc_id", "ids", bpe.decoded(F.col("ids"), ranks).alias("decoded"))
-    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
-    return both.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    ids = docs.select(*columns, bpe.token_ids(F.col("text"), ranks).alias("token_ids"))
+    return ids.select("*", bpe.decoded(F.col("token_ids"), ranks).alias("decoded"))
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256``: every text encoded and decoded again."""
+    n_tokens = (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens")
+    both = encoded(spark, table(spark, data_dir, "documents"), "doc_id")
+    return both.select("doc_id", n_tokens, F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and place in it; sizes are near equal, so no shard is named for a larger number of them."""
-    placed = sharding.sharded(_table(spark, data_dir, "documents"), SHARDS)
+    placed = sharding.sharded(table(spark, data_dir, "documents"), SHARDS)
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot"
     )
@@ -65,4 +70,22 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, size, source_size, target, taken, copies``: how much of every document the mix of sources takes."""
-    return mixing.mixed(_table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "copies")
+    return mixing.mixed(table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id, text, n_lines, n_removed``: every document without the lines that stay elsewhere in the corpus."""
+    return line_dedup.without_repeated_lines(table(spark, data_dir, "documents")).select("doc_id", "text", "n_lines", "n_removed")
+
+
+def toxic_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id, held_out, score, predicted, passages`` for every document.
+
+    A quarter of the ids, chosen by checksum, is held out: labels of those
+    documents are never learned from.
+    """
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = toxicity.fit(docs, labels.where(~held_out))
+    found = toxicity.scored(docs, model, keep=["doc_id"])
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted", "passages")

@@ -26,8 +26,19 @@ _powers: dict[str, np.ndarray] = {}
 class Words:
     """The words of some texts: ``hashes``, byte ``starts`` and ``ends``, and ``first[i]`` to ``first[i + 1]`` for text i."""
 
-    def __init__(self, hashes, starts, ends, first):
-        self.hashes, self.starts, self.ends, self.first = hashes, starts, ends, first
+    def __init__(self, data, sums, starts, ends, first):
+        self.data, self.sums, self.starts, self.ends, self.first = data, sums, starts, ends, first
+        self.hashes = self._hash(ends)
+
+    def _hash(self, ends: np.ndarray) -> np.ndarray:
+        return mixed((self.sums[ends] - self.sums[self.starts]) * _power("inverse", _INVERSE, len(self.sums))[self.starts])
+
+    def beginnings(self, *lengths: int) -> list[np.ndarray]:
+        """For each length the hashes of the words' first so many characters; a shorter word is hashed whole."""
+        characters = np.flatnonzero((self.data & 0xC0) != 0x80)
+        own = np.searchsorted(characters, self.starts)
+        characters = np.append(characters, np.full(max(lengths), len(self.data)))
+        return [self._hash(np.minimum(characters[own + n], self.ends)) for n in lengths]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -37,22 +48,24 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def separators(chars: bytes = WHITE_SPACE) -> np.ndarray:
+def parting(chars: bytes) -> np.ndarray:
     """A table that is true for the bytes that part words."""
     table = np.zeros(256, bool)
     table[list(chars)] = True
     return table
 
 
-WHITE = separators()
+BETWEEN_WORDS = parting(WHITE_SPACE)
+# Letters are those of ASCII and every byte of longer characters.
+BETWEEN_LETTERS = parting(bytes(b for b in range(128) if not chr(b).isalpha()))
 
 
-def word_slices(texts: pa.Array, parting: np.ndarray = WHITE, folded: np.ndarray | None = None) -> Iterator[tuple[int, int, int, Words]]:
+def word_slices(texts: pa.Array, between: np.ndarray = BETWEEN_WORDS, fold_case: bool = False) -> Iterator[tuple[int, int, int, Words]]:
     """``(first text, last text, byte where they begin, Words)`` for slices of ``texts``; null texts have no words.
 
-    ``parting`` marks the bytes between words; ``folded`` maps bytes before
-    hashing, for instance to lower case. Starts and ends count from the first
-    byte of the slice.
+    ``between`` marks the bytes between words. Starts and ends count from the
+    first byte of the slice. With ``fold_case``, letters of ASCII and Latin-1
+    are hashed in lower case.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -66,7 +79,7 @@ def word_slices(texts: pa.Array, parting: np.ndarray = WHITE, folded: np.ndarray
     i = 0
     while i < n:
         j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + SLICE_BYTES, "right")) - 1)
-        yield i, j, int(offsets[i]), _hashed(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], parting, folded)
+        yield i, j, int(offsets[i]), _hashed(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], between, fold_case)
         i = j
 
 
@@ -81,18 +94,24 @@ def _power(name: str, base: np.uint64, n: int) -> np.ndarray:
     return known[:n]
 
 
-def _hashed(data: np.ndarray, offsets: np.ndarray, parting: np.ndarray, folded: np.ndarray | None) -> Words:
+def _hashed(data: np.ndarray, offsets: np.ndarray, between: np.ndarray, fold_case: bool) -> Words:
     n = len(data)
     inside = np.zeros(n + 2, bool)
-    inside[1:-1] = ~parting[data]
+    inside[1:-1] = ~between[data]
     begins = np.zeros(n + 1, bool)
     begins[offsets] = True
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | begins[:-1]))
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | begins[1:])) + 1
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data if folded is None else folded[data]] * _power("base", _BASE, n), out=sums[1:])
-    hashes = mixed((sums[ends] - sums[starts]) * _power("inverse", _INVERSE, n + 1)[starts])
-    return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
+    np.cumsum(_BYTE_VALUES[_lower(data) if fold_case else data] * _power("base", _BASE, n), out=sums[1:])
+    return Words(data, sums, starts, ends, np.searchsorted(starts, offsets))
+
+
+def _lower(data: np.ndarray) -> np.ndarray:
+    upper = (data >= 65) & (data <= 90)
+    # In UTF-8 the letters from U+00C0 to U+00DE are C3 and a byte from 80 to 9E; D7 is the multiplication sign.
+    upper[1:] |= (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)
+    return data + (upper * np.uint8(32))
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:

@@ -52,7 +52,7 @@ def test_any_text_matches_the_library_and_comes_back(codec, library, text):
 @settings(max_examples=300, deadline=None)
 @given(st.binary(min_size=1, max_size=60) | st.text("aeinrst", min_size=1, max_size=60).map(str.encode))
 def test_walking_matches_gives_the_merges(codec, piece):
-    expected = [piece] if piece in codec.ranks else codec.merged(piece)
+    expected = [piece] if piece in codec.ranks else codec.merges(piece)[-1]
     assert [codec.tokens[i] for i in codec.encode_piece(piece)] == expected
 
 
