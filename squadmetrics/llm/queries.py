@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadmetrics.llm import bpe, embedding_dedup, line_dedup, mixing, multi_index, ngram_join, sharding, toxicity, wrappers
+from squadmetrics.llm import bpe, embedding_dedup, license_scan, line_dedup, mixing, multi_index, ngram_join, sharding, toxicity, wrappers
 
 SHARDS = 8
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -89,3 +89,8 @@ def toxic_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit(docs, labels.where(~held_out))
     found = toxicity.scored(docs, model, keep=["doc_id"])
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted", "passages")
+
+
+def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id, licenses`` for every document: the licence wordings it holds."""
+    return license_scan.licenses(table(spark, data_dir, "documents"))
