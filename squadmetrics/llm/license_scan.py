@@ -71,10 +71,10 @@ def licenses(docs: DataFrame, text: str = "text", id: str = "doc_id", wordings:
     """``id, licenses`` for every row of ``docs``: the wordings it holds, each with its coverage and the text it covers.
 
     Words are letters and digits, whatever their case. Every occurrence that
-    covers at least ``coverage`` of a wording is listed, in text order; an
-    occurrence may hold twice as many words as the wording. One wording may lie
-    within another. Texts that are null, empty or state no licence have an empty
-    list. Other columns are ignored.
+    covers at least ``coverage`` of a wording is listed, in text order, unless
+    it lies within one that covers more words; an occurrence may hold twice as
+    many words as the wording. Texts that are null, empty or state no licence
+    have an empty list. Other columns are ignored.
     """
     rows = docs.select(F.col(id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     known = {name: next(word_slices(pa.array([wording]), _BETWEEN, fold_case=True))[3].hashes for name, wording in wordings.items()}
@@ -87,8 +87,8 @@ def licenses(docs: DataFrame, text: str = "text", id: str = "doc_id", wordings:
                 for name, wording in known.items():
                     for t, first, last, share in _occurrences(words.hashes, words.first, wording, coverage):
                         span = words.data[words.starts[first] : words.ends[last]].tobytes().decode()
-                        mine[t].append((first, {"license": name, "coverage": share, "text": span}))
-                found += [[told for _, told in sorted(m, key=lambda x: (x[0], x[1]["license"]))] for m in mine]
+                        mine[t].append((first, last, share * len(wording), {"license": name, "coverage": share, "text": span}))
+                found += [_outermost(m) for m in mine]
             kind = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("text", pa.string())]))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, kind)], ["id", "licenses"])
 
@@ -96,6 +96,11 @@ def licenses(docs: DataFrame, text: str = "text", id: str = "doc_id", wordings:
     return found.withColumnRenamed("id", id)
 
 
+def _outermost(found: list[tuple]) -> list[dict]:
+    held = [x for x in found if not any(y[0] <= x[0] and x[1] <= y[1] and x[2] < y[2] for y in found)]
+    return [told for *_, told in sorted(held, key=lambda x: (x[0], x[3]["license"]))]
+
+
 def _occurrences(hashes: np.ndarray, bounds: np.ndarray, wording: np.ndarray, coverage: float) -> Iterator[tuple[int, int, int, float]]:
     """``text, first word, last word, coverage`` of a wording's occurrences in the texts between ``bounds``.
 
