@@ -15,8 +15,8 @@ FLAG_YES = "SIM"
 FLAG_NO = "NÃO"
 
 # Day/month/year with one or two digits for day and month and four for the year.
-_DAY_FIRST_LAYOUT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-_WHOLE_NUMBER_LAYOUT = r"^-?[0-9]+$"
+_DAY_FIRST_LAYOUT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+_WHOLE_NUMBER_LAYOUT = r"^-?[0-9]+\z"
 
 
 def _stripped(cell: Column | str) -> Column:

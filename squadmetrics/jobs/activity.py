@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from squadmetrics import operators as ops
-from squadmetrics.jobs.common import scoped_bundle, typed
+from squadmetrics.jobs.common import REPORTING_PERIOD, Period, scoped_bundle, typed
 from squadmetrics.jobs.typed_sql import (
     SCOPED_CTES_SQL,
     TYPED_BACKLOG_REVIEWS_SQL,
@@ -40,27 +40,27 @@ def earliest_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.earliest_record_date(bundle)
 
 
-def volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = ops.dataset_volumes(scoped_bundle(spark, data_dir, ALL_ACTIVITY_DATASETS))
+def volumes(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    out = ops.dataset_volumes(scoped_bundle(spark, data_dir, ALL_ACTIVITY_DATASETS, period))
     return out.select("team_id", "dataset", "n", "total")
 
 
-def headline_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.key_metrics(scoped_bundle(spark, data_dir, ACTIVITY_DATASETS))
+def headline_parts(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.key_metrics(scoped_bundle(spark, data_dir, ACTIVITY_DATASETS, period))
 
 
-def productive_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = scoped_bundle(spark, data_dir, ACTIVITY_DATASETS)
+def productive_day(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    b = scoped_bundle(spark, data_dir, ACTIVITY_DATASETS, period)
     return ops.most_productive_day(b[MEETINGS], b[DELIVERABLES], b[IMPROVEMENTS])
 
 
-def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_trend(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Per team and month of the reporting period: rows and headline rate of every table."""
-    return ops.monthly_team_trend(scoped_bundle(spark, data_dir, ALL_ACTIVITY_DATASETS))
+    return ops.monthly_team_trend(scoped_bundle(spark, data_dir, ALL_ACTIVITY_DATASETS, period))
 
 
-def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return org_team_scorecard(typed(spark, data_dir, TEAMS), scoped_bundle(spark, data_dir, ALL_ACTIVITY_DATASETS))
+def scorecard(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return org_team_scorecard(typed(spark, data_dir, TEAMS), scoped_bundle(spark, data_dir, ALL_ACTIVITY_DATASETS, period))
 
 
 SCOPED_DAILY_COUNTS_SQL = f"""

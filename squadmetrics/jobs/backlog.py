@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from squadmetrics import operators as ops
-from squadmetrics.jobs.common import scoped, typed
+from squadmetrics.jobs.common import REPORTING_PERIOD, Period, scoped, typed
 from squadmetrics.jobs.typed_sql import SCOPED_CTES_SQL, TYPED_BACKLOG_REVIEWS_SQL
 from squadmetrics.sources.schemas import BACKLOG_REVIEWS
 
@@ -15,16 +15,16 @@ def load(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed(spark, data_dir, BACKLOG_REVIEWS)
 
 
-def readiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.backlog_readiness(scoped(spark, data_dir, BACKLOG_REVIEWS))
+def readiness(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.backlog_readiness(scoped(spark, data_dir, BACKLOG_REVIEWS, period))
 
 
-def priority_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.backlog_priority_trend(scoped(spark, data_dir, BACKLOG_REVIEWS))
+def priority_trend(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.backlog_priority_trend(scoped(spark, data_dir, BACKLOG_REVIEWS, period))
 
 
-def low_prioritization_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.alert_low_prioritization(scoped(spark, data_dir, BACKLOG_REVIEWS))
+def low_prioritization_alerts(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.alert_low_prioritization(scoped(spark, data_dir, BACKLOG_REVIEWS, period))
 
 
 LOAD_BACKLOG_REVIEWS_SQL = TYPED_BACKLOG_REVIEWS_SQL

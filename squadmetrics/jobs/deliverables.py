@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadmetrics import operators as ops
-from squadmetrics.jobs.common import scoped, typed
+from squadmetrics.jobs.common import REPORTING_PERIOD, Period, scoped, typed
 from squadmetrics.jobs.typed_sql import SCOPED_CTES_SQL, TYPED_DELIVERABLES_SQL
 from squadmetrics.plans.dashboards import deliverables_dashboard
 from squadmetrics.sources.encoding import encode_deliverables
@@ -35,61 +35,61 @@ def load(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed(spark, data_dir, DELIVERABLES)
 
 
-def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.deliverable_kpis(scoped(spark, data_dir, DELIVERABLES))
+def kpis(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.deliverable_kpis(scoped(spark, data_dir, DELIVERABLES, period))
 
 
-def type_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.deliverable_type_share(scoped(spark, data_dir, DELIVERABLES))
+def type_share(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.deliverable_type_share(scoped(spark, data_dir, DELIVERABLES, period))
 
 
-def status_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.deliverable_status_share(scoped(spark, data_dir, DELIVERABLES))
+def status_share(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.deliverable_status_share(scoped(spark, data_dir, DELIVERABLES, period))
 
 
-def avg_minutes_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.deliverable_avg_minutes_by_type(scoped(spark, data_dir, DELIVERABLES))
+def avg_minutes_by_type(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.deliverable_avg_minutes_by_type(scoped(spark, data_dir, DELIVERABLES, period))
 
 
-def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.deliverable_daily_load(scoped(spark, data_dir, DELIVERABLES))
+def daily_load(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.deliverable_daily_load(scoped(spark, data_dir, DELIVERABLES, period))
 
 
-def approx_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.approx_deliverable_daily_load(scoped(spark, data_dir, DELIVERABLES))
+def approx_daily_load(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.approx_deliverable_daily_load(scoped(spark, data_dir, DELIVERABLES, period))
 
 
-def velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.deliverable_velocity(scoped(spark, data_dir, DELIVERABLES))
+def velocity(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.deliverable_velocity(scoped(spark, data_dir, DELIVERABLES, period))
 
 
-def quality_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.deliverable_quality_by_type(scoped(spark, data_dir, DELIVERABLES))
+def quality_by_type(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.deliverable_quality_by_type(scoped(spark, data_dir, DELIVERABLES, period))
 
 
-def rework_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def rework_rate(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Per team: distinct document names and how many were delivered more than once."""
-    return ops.deliverable_rework_rate(scoped(spark, data_dir, DELIVERABLES))
+    return ops.deliverable_rework_rate(scoped(spark, data_dir, DELIVERABLES, period))
 
 
-def daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.daily_deliverables(scoped(spark, data_dir, DELIVERABLES))
+def daily(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.daily_deliverables(scoped(spark, data_dir, DELIVERABLES, period))
 
 
-def peak_count_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.peak_deliverable_count_day(scoped(spark, data_dir, DELIVERABLES))
+def peak_count_day(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.peak_deliverable_count_day(scoped(spark, data_dir, DELIVERABLES, period))
 
 
-def peak_minutes_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.peak_deliverable_minutes_day(scoped(spark, data_dir, DELIVERABLES))
+def peak_minutes_day(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.peak_deliverable_minutes_day(scoped(spark, data_dir, DELIVERABLES, period))
 
 
-def peak_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.peak_efficiency_day(scoped(spark, data_dir, DELIVERABLES))
+def peak_efficiency(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.peak_efficiency_day(scoped(spark, data_dir, DELIVERABLES, period))
 
 
-def top_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.top_deliverable_type(scoped(spark, data_dir, DELIVERABLES))
+def top_type(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.top_deliverable_type(scoped(spark, data_dir, DELIVERABLES, period))
 
 
 def dated_only(spark: SparkSession, data_dir: str) -> DataFrame:

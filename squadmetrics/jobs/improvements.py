@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadmetrics import operators as ops
-from squadmetrics.jobs.common import scoped, typed
+from squadmetrics.jobs.common import REPORTING_PERIOD, Period, scoped, typed
 from squadmetrics.jobs.typed_sql import SCOPED_CTES_SQL, TYPED_IMPROVEMENTS_SQL
 from squadmetrics.plans.dashboards import improvements_dashboard, select_improvements
 from squadmetrics.sources.encoding import encode_improvements
@@ -40,42 +40,42 @@ def listing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.improvement_kpis(scoped(spark, data_dir, IMPROVEMENTS))
+def kpis(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.improvement_kpis(scoped(spark, data_dir, IMPROVEMENTS, period))
 
 
-def status_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.improvement_status_share(scoped(spark, data_dir, IMPROVEMENTS))
+def status_share(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.improvement_status_share(scoped(spark, data_dir, IMPROVEMENTS, period))
 
 
-def impact_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.improvement_impact_share(scoped(spark, data_dir, IMPROVEMENTS))
+def impact_share(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.improvement_impact_share(scoped(spark, data_dir, IMPROVEMENTS, period))
 
 
-def lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.improvement_lead_time(scoped(spark, data_dir, IMPROVEMENTS))
+def lead_time(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.improvement_lead_time(scoped(spark, data_dir, IMPROVEMENTS, period))
 
 
-def lead_time_by_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_by_impact(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Mean days from proposal to application per team and impact level."""
-    out = ops.improvement_lead_time(scoped(spark, data_dir, IMPROVEMENTS), by=("team_id", "impact"))
+    out = ops.improvement_lead_time(scoped(spark, data_dir, IMPROVEMENTS, period), by=("team_id", "impact"))
     return out.where(F.col("impact").isNotNull())
 
 
-def daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.daily_improvements(scoped(spark, data_dir, IMPROVEMENTS))
+def daily(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.daily_improvements(scoped(spark, data_dir, IMPROVEMENTS, period))
 
 
-def peak_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.peak_improvement_day(scoped(spark, data_dir, IMPROVEMENTS))
+def peak_day(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.peak_improvement_day(scoped(spark, data_dir, IMPROVEMENTS, period))
 
 
-def top_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.top_improvement_statuses(scoped(spark, data_dir, IMPROVEMENTS))
+def top_statuses(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.top_improvement_statuses(scoped(spark, data_dir, IMPROVEMENTS, period))
 
 
-def low_application_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.alert_low_application(scoped(spark, data_dir, IMPROVEMENTS))
+def low_application_alerts(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.alert_low_application(scoped(spark, data_dir, IMPROVEMENTS, period))
 
 
 def dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from squadmetrics import operators as ops
-from squadmetrics.jobs.common import scoped, typed
+from squadmetrics.jobs.common import REPORTING_PERIOD, Period, scoped, typed
 from squadmetrics.jobs.typed_sql import SCOPED_CTES_SQL, TYPED_MEETINGS_SQL
 from squadmetrics.plans.dashboards import meetings_dashboard
 from squadmetrics.sources.encoding import encode_meetings
@@ -43,45 +43,45 @@ def listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.filter_name_regex(rows, "name", LISTING_NAME_PATTERN)
 
 
-def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.meeting_kpis(scoped(spark, data_dir, MEETINGS))
+def kpis(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.meeting_kpis(scoped(spark, data_dir, MEETINGS, period))
 
 
-def type_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.meeting_type_share(scoped(spark, data_dir, MEETINGS))
+def type_share(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.meeting_type_share(scoped(spark, data_dir, MEETINGS, period))
 
 
-def minutes_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.meeting_minutes_by_type(scoped(spark, data_dir, MEETINGS))
+def minutes_by_type(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.meeting_minutes_by_type(scoped(spark, data_dir, MEETINGS, period))
 
 
-def avg_minutes_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.meeting_avg_minutes_by_type(scoped(spark, data_dir, MEETINGS))
+def avg_minutes_by_type(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.meeting_avg_minutes_by_type(scoped(spark, data_dir, MEETINGS, period))
 
 
-def outcome_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.meeting_outcome_coverage(scoped(spark, data_dir, MEETINGS))
+def outcome_coverage(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.meeting_outcome_coverage(scoped(spark, data_dir, MEETINGS, period))
 
 
-def attendance_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def attendance_by_name(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Attendance per team and case-folded meeting name over the reporting period."""
-    return ops.meeting_attendance_by_name(scoped(spark, data_dir, MEETINGS))
+    return ops.meeting_attendance_by_name(scoped(spark, data_dir, MEETINGS, period))
 
 
-def daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.daily_meetings(scoped(spark, data_dir, MEETINGS))
+def daily(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.daily_meetings(scoped(spark, data_dir, MEETINGS, period))
 
 
-def peak_count_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.peak_meeting_count_day(scoped(spark, data_dir, MEETINGS))
+def peak_count_day(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.peak_meeting_count_day(scoped(spark, data_dir, MEETINGS, period))
 
 
-def peak_minutes_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.peak_meeting_minutes_day(scoped(spark, data_dir, MEETINGS))
+def peak_minutes_day(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.peak_meeting_minutes_day(scoped(spark, data_dir, MEETINGS, period))
 
 
-def top_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.top_meeting_type(scoped(spark, data_dir, MEETINGS))
+def top_type(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    return ops.top_meeting_type(scoped(spark, data_dir, MEETINGS, period))
 
 
 def dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

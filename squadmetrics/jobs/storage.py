@@ -24,18 +24,23 @@ from squadmetrics.sources.schemas import ACTIVITY_DATASETS, ALL_ACTIVITY_DATASET
 from squadmetrics.sources.store import append_records, export_csv, land_exports
 
 
-def ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_id: str = "export") -> DataFrame:
+def _batch(spark: SparkSession, store_dir: str | None, batch_id: str | None) -> tuple[str, str]:
+    """The store and batch to write: a fresh store needs no id, but a batch of a named store must have its own."""
+    if store_dir and not batch_id:
+        raise ValueError("name the batch: writing a batch id again replaces that batch")
+    return store_dir or shared_work_dir(spark, "activity-store"), batch_id or "first"
+
+
+def ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_id: str | None = None) -> DataFrame:
     """Land the four raw exports as typed month-partitioned tables; report what landed."""
-    store = store_dir or shared_work_dir(spark, "activity-store")
-    raw = {n: read_raw(spark, data_dir, n) for n in ALL_ACTIVITY_DATASETS}
-    return land_exports(spark, raw, store, batch_id)
+    store, batch = _batch(spark, store_dir, batch_id)
+    return land_exports(spark, {n: read_raw(spark, data_dir, n) for n in ALL_ACTIVITY_DATASETS}, store, batch)
 
 
-def record(spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_id: str = "entry") -> DataFrame:
+def record(spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_id: str | None = None) -> DataFrame:
     """Treat the three entry sheets as one batch: store valid rows, quarantine the rest."""
-    store = store_dir or shared_work_dir(spark, "activity-store")
-    batch = {n: typed(spark, data_dir, n) for n in ACTIVITY_DATASETS}
-    return append_records(spark, batch, store, batch_id)
+    store, batch = _batch(spark, store_dir, batch_id)
+    return append_records(spark, {n: typed(spark, data_dir, n) for n in ACTIVITY_DATASETS}, store, batch)
 
 
 def export_improvements(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from squadmetrics.jobs.common import REPORTING_PERIOD, shared_work_dir
 from squadmetrics.jobs.typed_sql import SCOPED_CTES_SQL, TYPED_DELIVERABLES_SQL
+from squadmetrics.sources.schemas import DELIVERABLES
+from squadmetrics.sources.store import read_store
 from squadmetrics.streaming import activity as streams
 
 
@@ -22,8 +24,8 @@ def _dirs(spark: SparkSession, label: str, work_dir: str | None) -> tuple[str, s
 
 def ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     out, ck = _dirs(spark, "stream-ingest", work_dir)
-    streams.start_ingest(spark, data_dir, out, ck).awaitTermination()
-    return streams.read_ingested(spark, out)
+    streams.start_ingest(spark, data_dir, out, ck, stream="exports").awaitTermination()
+    return read_store(spark, out, DELIVERABLES)
 
 
 def daily_deliverables(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

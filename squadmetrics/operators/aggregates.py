@@ -176,18 +176,20 @@ def deliverable_daily_load(deliverables: DataFrame, by: By = TEAM) -> DataFrame:
     )
 
 
-def approx_deliverable_daily_load(deliverables: DataFrame, by: By = TEAM, rsd: float = 0.01) -> DataFrame:
-    """As ``deliverable_daily_load`` with a HyperLogLog++ estimate of the active days.
+def approx_deliverable_daily_load(deliverables: DataFrame, by: By = TEAM, precision: int = 14) -> DataFrame:
+    """As ``deliverable_daily_load`` with a HyperLogLog estimate of the active days.
 
-    The sketch keeps a fixed, small state per group however long the history
-    is; ``rsd`` is its relative standard deviation.
+    The sketch counts few days exactly and never grows beyond 2 to the power
+    ``precision`` registers, however long the history is.
     """
     keys = as_by(by)
     agg = grouped_agg(
         deliverables,
         keys,
         sum_or_zero("minutes").alias("minutes"),
-        F.approx_count_distinct("delivered_on", rsd).cast("bigint").alias("active_days_est"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.unix_date("delivered_on"), precision)), F.lit(0))
+        .cast("bigint")
+        .alias("active_days_est"),
     )
     return agg.select(
         *keys,

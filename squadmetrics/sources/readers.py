@@ -12,14 +12,20 @@ from squadmetrics.sources.typing import type_records
 def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read the raw export of dataset ``name`` from ``folder`` with its fixed schema.
 
-    Parquet exports are read as ``<folder>/<sheet>.parquet``; CSV exports as a
-    folder ``<folder>/<sheet>`` of files with a header row, where text may span
-    lines and quotes are doubled.
+    Parquet exports are read as ``<folder>/<sheet>.parquet``, a file or a folder
+    of files; CSV exports as a folder ``<folder>/<sheet>`` of files with a header
+    row, where text may span lines and quotes are doubled. Files may come from
+    several versions of a sheet: a column that one of them lacks is null in its
+    rows. A missing key column raises.
     """
     ds = dataset(name)
     if fmt == "parquet":
-        df = spark.read.parquet(f"{folder}/{ds.sheet}.parquet")
-        return to_raw_layout(name, df)
+        path = f"{folder}/{ds.sheet}.parquet"
+        present = spark.read.parquet(path).columns
+        for key in REQUIRED_COLUMNS:
+            if key in ds.raw_struct.fieldNames() and key not in present:
+                raise ValueError(f"export of {name!r} lacks the key column {key!r}")
+        return spark.read.schema(ds.raw_schema).parquet(path)
     if fmt == "csv":
         return read_sheet_csv(spark, f"{folder}/{ds.sheet}", ds.raw_schema)
     raise ValueError(f"unsupported export format {fmt!r}")
@@ -33,25 +39,6 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 REQUIRED_COLUMNS = ("team_id", "row_id", "question_id")
 
 
-def to_raw_layout(name: str, df: DataFrame) -> DataFrame:
-    """Project an export onto the fixed raw layout of dataset ``name``.
-
-    Extra export columns are dropped; a missing sheet column (an older sheet
-    version) becomes a null column so typing still yields every row. Missing
-    key columns raise.
-    """
-    present = set(df.columns)
-    cols = []
-    for f in dataset(name).raw_struct.fields:
-        if f.name in present:
-            cols.append(df[f.name].cast(f.dataType).alias(f.name))
-        elif f.name in REQUIRED_COLUMNS:
-            raise ValueError(f"export of {name!r} lacks the key column {f.name!r}")
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
-
-
 def read_sheet_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """CSV in the sheet layout: header row, quoted multi-line text, '' kept as ''."""
     return (

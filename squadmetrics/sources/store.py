@@ -2,66 +2,115 @@
 
 Layout of a store folder::
 
-    <store>/<dataset>/batch=<id>/month=<yyyy-MM>/part-*.parquet
-    <store>/_quarantine/<dataset>/batch=<id>/part-*.parquet
-
-Every write replaces exactly the partitions of its own batch (dynamic
-partition overwrite), so re-running a batch after a failure stores each of
-its rows once, while different batches accumulate. ``month`` comes from the
-dataset's time axis; undated rows land in Spark's default partition and are
-kept. Readers see a batch only after its job has committed.
+    <store>/<dataset>/batch=<id>/attempt=<id>/validity=<valid|rejected>/month=<yyyy-MM>/part-*.parquet
+    <store>/_published/part-*.parquet
+
+A write makes a new attempt at its batch and removes nothing. Once all its
+tables are complete, one small file publishes the attempt; readers take the
+last published attempt of every batch. So batches accumulate, a rerun replaces
+its whole batch even if the rows or their dates have changed, and a run that
+fails halfway is never seen. ``month`` comes from the dataset's time axis;
+undated rows land in Spark's default partition and are kept.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from squadmetrics.operators.volumes import ingested_counts
 from squadmetrics.sources.encoding import encode_records
 from squadmetrics.sources.readers import CSV_TIMESTAMP_FORMAT, read_sheet_csv
 from squadmetrics.sources.schemas import dataset, time_axis
 from squadmetrics.sources.typing import type_records
-from squadmetrics.sources.validation import split_valid, validate_records
+from squadmetrics.sources.validation import validate_records
 
-QUARANTINE = "_quarantine"
+VALID, REJECTED = "valid", "rejected"
+_PUBLISHED = "dataset string, batch string, attempt string, version int"
+_PLACE = "violations string, batch string, attempt string, validity string, month string"
 
 
-def _partitioned_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+@dataclass(frozen=True)
+class Store:
+    """A store folder, for jobs that take either a folder of raw exports or a store.
 
+    ``exports`` is the folder of raw exports for the tables that are not stored:
+    the team directory and the questions.
+    """
+
+    path: str
+    exports: str | None = None
+
+
+def read_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet table at ``path``, empty while nothing has been written there; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _last_attempts(spark: SparkSession, store_dir: str) -> DataFrame:
+    published = read_written(spark, f"{store_dir}/_published", _PUBLISHED)
+    return published.groupBy("dataset", "batch").agg(F.max(F.struct("version", "attempt")).alias("last"))
 
-def _with_layout(name: str, typed: DataFrame, batch_id: str) -> DataFrame:
-    return typed.withColumn("batch", F.lit(batch_id)).withColumn(
-        "month", F.date_format(F.col(time_axis(name)), "yyyy-MM")
-    )
 
+def write_batch(checked: Mapping[str, DataFrame], store_dir: str, batch_id: str) -> None:
+    """Store typed tables as batch ``batch_id``, in place of any earlier attempt at it.
 
-def write_typed(name: str, typed: DataFrame, store_dir: str, batch_id: str) -> None:
-    """Store typed rows of ``name`` as batch ``batch_id``, month-partitioned."""
-    _partitioned_overwrite(_with_layout(name, typed, batch_id), f"{store_dir}/{name}", ["batch", "month"])
+    Rows with a non-empty ``violations`` column are kept apart as rejected.
+    Each table is read once, and rows are dealt by month first, so that a month
+    is a few well-sized files however many tasks there were. Two runs of the
+    same batch must not overlap.
+    """
+    if not re.fullmatch(r"[A-Za-z0-9._-]+", batch_id):
+        raise ValueError(f"batch id {batch_id!r} may hold letters, digits, dots, hyphens and underscores only")
+    spark = next(iter(checked.values())).sparkSession
+    before = _last_attempts(spark, store_dir).where(F.col("batch") == batch_id).agg(F.max("last.version")).first()[0]
+    attempt = uuid.uuid4().hex
+    for name, df in checked.items():
+        placed = df if "violations" in df.columns else df.withColumn("violations", F.lit(""))
+        placed = placed.select(
+            *dataset(name).typed_columns,
+            "violations",
+            F.when(F.col("violations") == "", VALID).otherwise(REJECTED).alias("validity"),
+            F.date_format(time_axis(name), "yyyy-MM").alias("month"),
+        )
+        path = f"{store_dir}/{name}/batch={batch_id}/attempt={attempt}"
+        placed.hint("rebalance", "validity", "month").write.partitionBy("validity", "month").parquet(path)
+    rows = [(name, batch_id, attempt, (before or 0) + 1) for name in checked]
+    spark.createDataFrame(rows, _PUBLISHED).coalesce(1).write.mode("append").parquet(f"{store_dir}/_published")
+
+
+def _stored(spark: SparkSession, store_dir: str, name: str, batch_id: str | None = None) -> DataFrame:
+    schema = StructType([*dataset(name).typed_struct.fields, *StructType.fromDDL(_PLACE).fields])
+    rows = read_written(spark, f"{store_dir}/{name}", schema)
+    last = _last_attempts(spark, store_dir).where(F.col("dataset") == name).select("batch", F.col("last.attempt").alias("attempt"))
+    if batch_id is not None:
+        rows, last = rows.where(F.col("batch") == batch_id), last.where(F.col("batch") == batch_id)
+    return rows.join(last, ["batch", "attempt"], "left_semi")
 
 
 def read_store(
     spark: SparkSession, store_dir: str, name: str, batch_id: str | None = None, keep_month: bool = False
 ) -> DataFrame:
-    """The stored typed table of ``name`` (all batches, or one), in typed layout.
+    """The valid rows of ``name`` (all batches, or one), in typed layout.
 
     With ``keep_month`` the ``month`` partition column stays, so that period
     filters prune partitions.
     """
-    ds = dataset(name)
-    df = spark.read.parquet(f"{store_dir}/{name}")
-    if batch_id is not None:
-        df = df.where(F.col("batch") == F.lit(batch_id))
-    return df.select(*ds.typed_columns, *(["month"] if keep_month else []))
+    rows = _stored(spark, store_dir, name, batch_id).where(F.col("validity") == VALID)
+    return rows.select(*dataset(name).typed_columns, *(["month"] if keep_month else []))
 
 
 def read_store_bundle(spark: SparkSession, store_dir: str, names, batch_id: str | None = None) -> dict[str, DataFrame]:
@@ -81,8 +130,7 @@ def land_exports(
     Every input row is stored once, repeated and undated rows included. The
     counts are read back from what was stored.
     """
-    for name, df in raw.items():
-        write_typed(name, type_records(name, df), store_dir, batch_id)
+    write_batch({name: type_records(name, df) for name, df in raw.items()}, store_dir, batch_id)
     stored = {name: read_store(spark, store_dir, name, batch_id) for name in raw}
     return ingested_counts(stored).select("dataset", "team_id", "rows", "dated_rows")
 
@@ -96,40 +144,23 @@ def append_records(
     ``violations``. Returns appended and rejected rows per (dataset, team),
     read back from the store.
     """
-    for name, df in typed.items():
-        checked = validate_records(name, df)
-        valid, rejected = split_valid(checked)
-        write_typed(name, valid, store_dir, batch_id)
-        _partitioned_overwrite(
-            rejected.withColumn("batch", F.lit(batch_id)), f"{store_dir}/{QUARANTINE}/{name}", ["batch"]
-        )
-    parts = []
-    for name in typed:
-        ok = read_store(spark, store_dir, name, batch_id).select(
-            F.lit(name).alias("dataset"), "team_id", F.lit(True).alias("_ok")
-        )
-        bad = (
-            spark.read.parquet(f"{store_dir}/{QUARANTINE}/{name}")
-            .where(F.col("batch") == F.lit(batch_id))
-            .select(F.lit(name).alias("dataset"), "team_id", F.lit(False).alias("_ok"))
-        )
-        parts += [ok, bad]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("dataset", "team_id").agg(
-        F.count_if(F.col("_ok")).alias("appended"), F.count_if(~F.col("_ok")).alias("rejected")
+    write_batch({name: validate_records(name, df) for name, df in typed.items()}, store_dir, batch_id)
+    parts = [_stored(spark, store_dir, name, batch_id).select(F.lit(name).alias("dataset"), "team_id", "validity") for name in typed]
+    return reduce(DataFrame.unionByName, parts).groupBy("dataset", "team_id").agg(
+        F.count_if(F.col("validity") == VALID).alias("appended"), F.count_if(F.col("validity") == REJECTED).alias("rejected")
     )
 
 
 def read_quarantine(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{store_dir}/{QUARANTINE}/{name}")
+    """The rejected rows of ``name`` in typed layout, with their ``violations`` and ``batch``."""
+    rows = _stored(spark, store_dir, name).where(F.col("validity") == REJECTED)
+    return rows.select(*dataset(name).typed_columns, "violations", "batch")
 
 
 def write_sheet_csv(df: DataFrame, path: str) -> None:
-    """CSV in the sheet layout: header, doubled quotes, spaces and '' preserved."""
+    """CSV in the sheet layout: header, doubled quotes, spaces and '' preserved. ``path`` must be new."""
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("quote", '"')

@@ -1,18 +1,19 @@
 """Incremental versions of the landing and headline jobs (Structured Streaming).
 
-Sources are folders where sheet exports land as Parquet files named after
-their sheet (``documentos_criterios*.parquet``); files are taken in landing
-order. No watermark is used: rows may arrive months after their sheet date
+Sources are folders where sheet exports land as Parquet files, or folders of
+part files, named after their sheet (``documentos_criterios*.parquet``); they
+are taken in landing order. No watermark is used: rows may arrive months after their sheet date
 and must still count, so aggregation state is kept per key (team, or team and
 day), which is bounded by the number of teams and calendar days, not rows.
 
 Results are published through idempotent sinks:
 
-- typed rows go to a Parquet file sink, whose commit log makes each row
-  appear exactly once across restarts;
-- aggregates run in update mode and every micro-batch writes the changed
-  keys to ``<out>/epoch=<n>``, replacing that partition on replay. The
-  current result is the latest epoch's row of each key.
+- typed rows go to the batch store, each micro-batch as a batch of its own
+  that a replay replaces;
+- aggregates run in update mode and every micro-batch adds the changed keys to
+  ``<out>/epoch=<n>``; a replay adds the same rows again. The current result is
+  the latest epoch's row of each key. ``fold_changelog`` sums up past epochs in
+  a snapshot, so that readers scan only the snapshot and later epochs.
 
 All progress lives in the checkpoint folder, so a stopped query restarts
 where it left off without losing or double counting rows.
@@ -21,8 +22,8 @@ where it left off without losing or double counting rows.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,6 +41,7 @@ from squadmetrics.sources.schemas import (
     dataset,
     time_axis,
 )
+from squadmetrics.sources.store import read_written, write_batch
 from squadmetrics.sources.typing import type_records
 
 Period = tuple[dt.date, dt.date]
@@ -50,10 +52,10 @@ def read_export_stream(
 ) -> DataFrame:
     """Raw rows of dataset ``name`` as they land in ``folder``, with the fixed raw schema."""
     ds = dataset(name)
-    reader = spark.readStream.schema(ds.raw_struct).option("pathGlobFilter", f"{ds.sheet}*.parquet")
+    reader = spark.readStream.schema(ds.raw_struct)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{ds.sheet}*.parquet")
 
 
 def typed_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -77,26 +79,23 @@ def start_ingest(
     folder: str,
     store_dir: str,
     checkpoint: str,
+    stream: str,
     name: str = DELIVERABLES,
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append typed rows of ``name`` to ``<store_dir>/<name>``, month-partitioned."""
-    rows = typed_stream(spark, folder, name, max_files_per_trigger).withColumn(
-        "month", F.date_format(F.col(time_axis(name)), "yyyy-MM")
-    )
-    writer = rows.writeStream.format("parquet").option("path", f"{store_dir}/{name}").partitionBy("month")
-    return _start(writer.outputMode("append"), checkpoint, available_now, processing_time)
+    """Append typed rows of ``name`` to the store, beside what batch jobs have put there.
 
+    Micro-batch n is the store's batch ``<stream>-<n>``, so a query with a new
+    ``checkpoint`` needs a new ``stream`` name.
+    """
 
-def read_ingested(spark: SparkSession, store_dir: str, name: str = DELIVERABLES) -> DataFrame:
-    """What the ingest stream has committed, in typed layout."""
-    ds = dataset(name)
-    try:
-        return spark.read.parquet(f"{store_dir}/{name}").select(*ds.typed_columns)
-    except AnalysisException:
-        return spark.createDataFrame([], ds.typed_struct)
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        write_batch({name: batch}, store_dir, f"{stream}-{epoch_id}")
+
+    writer = typed_stream(spark, folder, name, max_files_per_trigger).writeStream.foreachBatch(write)
+    return _start(writer, checkpoint, available_now, processing_time)
 
 
 # --- changelog sink -----------------------------------------------------------
@@ -104,29 +103,45 @@ def read_ingested(spark: SparkSession, store_dir: str, name: str = DELIVERABLES)
 
 def _write_epoch(out_dir: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        (
-            batch.withColumn("epoch", F.lit(int(epoch_id)).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch")
-            .parquet(out_dir)
-        )
+        batch.withColumn("epoch", F.lit(int(epoch_id)).cast("bigint")).write.mode("append").partitionBy("epoch").parquet(out_dir)
 
     return write
 
 
+def _latest(spark: SparkSession, out_dir: str, keys: list[str], schema: str) -> DataFrame:
+    """The newest row of every key, with its ``epoch``, from the last snapshot and what came after it."""
+    fields = StructType.fromDDL(f"{schema}, epoch bigint")
+    folded = read_written(spark, f"{out_dir}/_folded", "upto bigint, snapshot string")
+    last = folded.orderBy(F.desc("upto"), "snapshot").first()
+    log = read_written(spark, out_dir, fields)
+    if last:
+        snapshot = spark.read.schema(fields).parquet(f"{out_dir}/_snapshots/{last['snapshot']}")
+        log = log.where(F.col("epoch") > last["upto"]).unionByName(snapshot)
+    values = [f.name for f in fields if f.name not in keys]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
 def read_latest(spark: SparkSession, out_dir: str, keys: list[str], schema: str) -> DataFrame:
     """The newest row of every key in a changelog written by the aggregate streams.
 
-    ``schema`` is the result's DDL, used when nothing has been published yet.
+    ``schema`` is the result's DDL. Empty while nothing has been published.
     """
-    values = [f.name for f in StructType.fromDDL(schema).fields if f.name not in keys]
-    try:
-        log = spark.read.parquet(out_dir)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    return _latest(spark, out_dir, keys, schema).drop("epoch")
+
+
+def fold_changelog(spark: SparkSession, out_dir: str, keys: list[str], schema: str) -> None:
+    """Write the current result as a snapshot that readers start from.
+
+    The snapshot counts once a small file names it, so stopping halfway changes
+    nothing. Run it while the stream is stopped; nothing is removed.
+    """
+    upto = read_written(spark, out_dir, f"{schema}, epoch bigint").agg(F.max("epoch")).first()[0]
+    if upto is not None:
+        snapshot = uuid.uuid4().hex
+        _latest(spark, out_dir, keys, schema).write.parquet(f"{out_dir}/_snapshots/{snapshot}")
+        row = spark.createDataFrame([(upto, snapshot)], "upto bigint, snapshot string")
+        row.coalesce(1).write.mode("append").parquet(f"{out_dir}/_folded")
 
 
 # --- daily document counts ----------------------------------------------------

@@ -127,3 +127,87 @@ def test_job_output_folders_are_fresh_and_shared(spark):
     assert first != second
     assert first.startswith(base.rstrip("/")) and second.startswith(base.rstrip("/"))
     assert recommended_conf()["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def _deliverables(spark, *rows):
+    fine = dict(tipo_documento="Layout", tempo_minutos="10", criterios_aceite="SIM", template_padronizado="NÃO", status="Entregue")
+    return type_records(DELIVERABLES, raw_frame(spark, DELIVERABLES, [fine | r for r in rows]))
+
+
+def test_batches_with_only_valid_rejected_or_no_rows(spark, scratch):
+    good, bad = _deliverables(spark, dict(data="01/03/2024")), _deliverables(spark, dict(data="x"), dict(data="y"))
+    for batch, rows, expected in (("a", good, [(1, 0)]), ("b", bad, [(0, 2)]), ("c", good.limit(0), [])):
+        counts = append_records(spark, {DELIVERABLES: rows}, scratch, batch)
+        assert [(r.appended, r.rejected) for r in counts.collect()] == expected
+    assert read_store(spark, scratch, DELIVERABLES).count() == 1
+    assert read_quarantine(spark, scratch, DELIVERABLES).count() == 2
+
+
+def test_a_corrected_rerun_replaces_its_batch(spark, scratch):
+    for day in ("01/03/2024", "02/04/2024"):
+        append_records(spark, {DELIVERABLES: _deliverables(spark, dict(data=day))}, scratch, "entry")
+    assert [str(r.delivered_on) for r in read_store(spark, scratch, DELIVERABLES).collect()] == ["2024-04-02"]
+
+
+def test_an_unpublished_attempt_is_not_read(spark, scratch):
+    from squadmetrics.sources.store import write_batch
+
+    rows = _deliverables(spark, dict(data="01/03/2024"))
+    write_batch({DELIVERABLES: rows}, scratch, "entry")
+    left = f"{scratch}/{DELIVERABLES}/batch=entry/attempt=stopped/validity=valid/month=2024-03"
+    rows.selectExpr("*", "'' violations").write.parquet(left)
+    assert read_store(spark, scratch, DELIVERABLES).count() == 1
+
+
+def test_months_are_few_files(spark, scratch):
+    from pathlib import Path
+
+    from squadmetrics.sources.store import write_batch
+
+    days = [dict(data=f"{d:02d}/{m:02d}/2024") for m in range(1, 13) for d in range(1, 29)]
+    write_batch({DELIVERABLES: _deliverables(spark, *days).repartition(16)}, scratch, "many")
+    assert len(list(Path(scratch, DELIVERABLES).rglob("part-*.parquet"))) <= 16
+
+
+def test_jobs_write_batches_side_by_side_and_read_the_store(spark, data_root, scratch):
+    import datetime as dt
+
+    import pytest
+
+    from squadmetrics.jobs import deliverables, storage
+    from squadmetrics.sources.store import Store
+
+    src = str(data_root / "odd")
+    with pytest.raises(ValueError, match="name the batch"):
+        storage.ingest(spark, src, scratch)
+    counts = [storage.ingest(spark, src, scratch, batch).agg({"rows": "sum"}).first()[0] for batch in ("one", "two")]
+    stored = sum(read_store(spark, scratch, n).count() for n in ("improvements", "meetings", "deliverables", "backlog_reviews"))
+    assert stored == sum(counts)
+    fresh = f"{scratch}/fresh"
+    storage.ingest(spark, src, fresh, "one")
+    period = (dt.date(2025, 1, 1), dt.date(2025, 2, 28))
+    from_store = rows_of_spark(deliverables.kpis(spark, Store(fresh), period))
+    assert Counter(from_store) == Counter(rows_of_spark(deliverables.kpis(spark, src, period)))
+    assert Counter(from_store) != Counter(rows_of_spark(deliverables.kpis(spark, src)))
+
+
+def test_exports_of_two_sheet_versions_keep_every_column(spark, scratch):
+    from squadmetrics.sources.readers import load_records
+    from squadmetrics.sources.schemas import dataset
+
+    raw = raw_frame(spark, MEETINGS, [dict(data="01/03/2024", resultado="ok")]).coalesce(1)
+    for order in ("ab", "ba"):
+        path = f"{scratch}/{order}/{dataset(MEETINGS).sheet}.parquet"
+        for version in order:
+            (raw.drop("resultado") if version == "a" else raw).write.mode("append").parquet(path)
+        assert sorted(r.outcome or "" for r in load_records(spark, f"{scratch}/{order}", MEETINGS).collect()) == ["", "ok"]
+
+
+def test_estimated_active_days_stay_within_five_percent(spark):
+    from squadmetrics.operators import approx_deliverable_daily_load
+
+    # Made-up deliveries: 5,000 teams with 5 to 30 active days each.
+    rows = spark.range(5000).selectExpr("id team_id", "explode(sequence(0, 4 + int(id % 26))) n")
+    rows = rows.selectExpr("team_id", "date_add(date'2024-01-01', int(pmod(xxhash64(team_id), 300) + n * 13 % 401)) delivered_on", "30L minutes")
+    found = approx_deliverable_daily_load(rows).selectExpr("max(abs(active_days_est / (5 + team_id % 26) - 1)) error").first()
+    assert found.error <= 0.05

@@ -11,6 +11,7 @@ from compare import rows_of_spark
 from squadmetrics import operators as ops
 from squadmetrics.sources.readers import load_records
 from squadmetrics.sources.schemas import DELIVERABLES
+from squadmetrics.sources.store import read_store, write_batch
 from squadmetrics.streaming import activity as streams
 
 PERIOD = (dt.date(2024, 1, 1), dt.date(2025, 12, 31))
@@ -45,9 +46,25 @@ def test_daily_deliverables_survive_restart(spark, data_root, tmp_path):
     _land(str(landing), parts[1:])
     for _ in range(2):  # the second run finds nothing new and must not count again
         streams.start_daily_deliverables(spark, str(landing), out, ck, max_files_per_trigger=1).awaitTermination()
-    got = streams.read_latest(spark, out, ["team_id", "day"], streams.DAILY_DELIVERABLES_SCHEMA)
+    result = (["team_id", "day"], streams.DAILY_DELIVERABLES_SCHEMA)
+    got = streams.read_latest(spark, out, *result)
     expected = ops.daily_deliverables(load_records(spark, src, DELIVERABLES)).select("team_id", "day", "n", "minutes")
     assert Counter(rows_of_spark(got)) == Counter(rows_of_spark(expected))
+    streams.fold_changelog(spark, out, *result)
+    _land(str(landing), [[(name.replace(".parquet", "-again.parquet"), table)] for part in parts[:1] for name, table in part])
+    streams.start_daily_deliverables(spark, str(landing), out, ck).awaitTermination()
+    folded = streams.read_latest(spark, out, *result)
+    assert folded.agg({"n": "sum"}).first()[0] > got.agg({"n": "sum"}).first()[0]
+    before = Counter(rows_of_spark(folded))
+    # A snapshot that no file names, as after a stop halfway, is not read.
+    expected.limit(1).write.parquet(f"{out}/_snapshots/unfinished")
+    assert Counter(rows_of_spark(streams.read_latest(spark, out, *result))) == before
+    streams.fold_changelog(spark, out, *result)
+    assert Counter(rows_of_spark(streams.read_latest(spark, out, *result))) == before
+
+
+def test_nothing_published_is_an_empty_result(spark, scratch):
+    assert streams.read_latest(spark, f"{scratch}/none", ["team_id"], streams.TEAM_KPIS_SCHEMA).count() == 0
 
 
 def test_ingest_stream_writes_each_row_once(spark, data_root, tmp_path):
@@ -57,12 +74,16 @@ def test_ingest_stream_writes_each_row_once(spark, data_root, tmp_path):
     parts = _parts(src, ["documentos_criterios"], 2)
     _land(str(landing), parts[:1])
     store, ck = str(tmp_path / "store"), str(tmp_path / "ck")
-    streams.start_ingest(spark, str(landing), store, ck).awaitTermination()
-    _land(str(landing), parts[1:])
-    streams.start_ingest(spark, str(landing), store, ck).awaitTermination()
-    got = streams.read_ingested(spark, store)
-    expected = load_records(spark, src, DELIVERABLES)
-    assert Counter(rows_of_spark(got)) == Counter(rows_of_spark(expected))
+    whole = load_records(spark, src, DELIVERABLES)
+    write_batch({DELIVERABLES: whole.limit(7)}, store, "by-hand")
+    streams.start_ingest(spark, str(landing), store, ck, "exports").awaitTermination()
+    # The second part lands as a folder of part files.
+    (landing / "documentos_criterios-001.parquet").mkdir()
+    pq.write_table(parts[1][0][1], str(landing / "documentos_criterios-001.parquet" / "part-0.parquet"))
+    for _ in range(2):
+        streams.start_ingest(spark, str(landing), store, ck, "exports").awaitTermination()
+    got = read_store(spark, store, DELIVERABLES)
+    assert Counter(rows_of_spark(got)) == Counter(rows_of_spark(whole)) + Counter(rows_of_spark(whole.limit(7)))
 
 
 def test_alerts_track_the_whole_input(spark, data_root, tmp_path):

@@ -175,6 +175,8 @@ def test_checkpoint_folder_is_required():
     from squadmetrics.session import checkpoint_dir
 
     class Context:
+        master = "spark://cluster:7077"
+
         def __init__(self):
             self.applied = None
 
