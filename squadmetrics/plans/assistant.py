@@ -1,7 +1,7 @@
 """Answering product owners' questions with a caller-supplied language model.
 
-For each question the prompt holds the role, the question's context report,
-the question itself, the table layouts and the expected answer format. The
+For each question the prompt holds the context report with notes on reading
+it, the columns of the sheets behind it, the question and how to answer. The
 model is any Python callable ``prompt -> answer``; it runs on the executors in
 Arrow batches (``mapInPandas``), one call per question, and a failing call
 falls back to the team's summary report. ``mode`` says which path answered:
@@ -16,37 +16,38 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from squadmetrics.functions.formatting import MISSING
 from squadmetrics.plans.reports import questions_with_reports
 from squadmetrics.session import checkpoint_dir
+from squadmetrics.sources.schemas import ALL_ACTIVITY_DATASETS, DATASETS
+
+# Columns that landing adds to every sheet.
+LANDING_COLUMNS = ("team_id", "row_id", "loaded_at")
 
 Model = Callable[[str], str]
 
 # Notice given when the asking team has no activity in the period.
 NO_DATA_NOTICE = "Não há registros da equipe no período escolhido; nada a analisar."
 
-# The fixed parts of the prompt, in the order they appear.
-PROMPT_ROLE = (
-    "Você é um especialista em Product Ownership e métodos ágeis. Responda com base apenas nos números abaixo."
-)
-PROMPT_LAYOUTS = (
-    "Tabelas de origem:\n"
-    "- melhorias: melhoria_id, data_proposta, melhoria_proposta, descricao_detalhada, beneficio_esperado, "
-    "melhoria_aplicada, data_aplicacao, status, impacto\n"
-    "- cerimonias_reunioes: data, tipo, nome, presente, duracao_minutos, participantes, objetivo, "
-    "decisoes_acoes, resultado\n"
-    "- demandas: data_avaliacao, periodo, total_historias, historias_prioridade_definida, "
-    "historias_criterio_aceite, status, observacoes\n"
-    "- documentos_criterios: data, tipo_documento, nome_documento, tempo_minutos, criterios_aceite, "
-    "template_padronizado, status, observacoes"
-)
-PROMPT_GUIDANCE = (
-    "Orientações: cite datas e números concretos; compare tipos de atividade; aponte padrões de "
-    "produtividade e de qualidade (critérios de aceite, templates); sugira melhorias práticas."
+# How to read the report that build_prompts puts before the question.
+READING_NOTES = (
+    "Este relatório resume os registros de uma equipe em um único período. Cada bloco cobre um assunto. "
+    f"Onde aparece {MISSING}, faltam registros para o cálculo; não leia como zero. "
+    "Um percentual vale para o total citado no seu bloco, então só compare percentuais que tenham o mesmo total. "
+    "Tempos somam apenas os registros com duração preenchida."
 )
-PROMPT_FORMAT = (
-    "Formato da resposta:\n## Resposta direta\n## Análise detalhada\n## Padrões observados\n## Recomendações"
+ANSWER_NOTES = (
+    "Escreva a resposta em português, em no máximo três parágrafos curtos, e diga entre parênteses de qual bloco veio "
+    "cada número. Se o relatório não tiver o dado pedido, diga isso e aponte a planilha em que ele seria anotado."
 )
 
+
+def _sheet_columns() -> str:
+    """The columns that teams fill in, by sheet."""
+    kept = {n: [f for f in DATASETS[n].raw_struct.fieldNames() if f not in LANDING_COLUMNS] for n in ALL_ACTIVITY_DATASETS}
+    return "\n".join(["Planilhas e suas colunas:", *(f"{DATASETS[n].sheet}: {', '.join(columns)}" for n, columns in kept.items())])
+
+
 ANSWER_SCHEMA = "question_id bigint, answer string, failed boolean"
 
 
@@ -55,12 +56,11 @@ def build_prompts(questions: DataFrame, bundle: Mapping[str, DataFrame]) -> Data
     reports = questions_with_reports(questions, bundle)
     prompt = F.concat_ws(
         "\n\n",
-        F.lit(PROMPT_ROLE),
-        F.concat(F.lit("Dados do período:\n"), F.col("report")),
-        F.concat(F.lit("Pergunta: "), F.col("question")),
-        F.lit(PROMPT_LAYOUTS),
-        F.lit(PROMPT_GUIDANCE),
-        F.lit(PROMPT_FORMAT),
+        F.lit(READING_NOTES),
+        F.col("report"),
+        F.lit(_sheet_columns()),
+        F.concat(F.lit("A equipe pergunta: "), F.col("question")),
+        F.lit(ANSWER_NOTES),
     )
     return reports.select("question_id", "team_id", "question", prompt.alias("prompt"), "summary", "has_data")
 
