@@ -2,7 +2,7 @@
 
 from squadmetrics.functions.parsing import day_first_date, sheet_flag, whole_number
 from squadmetrics.functions.encoding import flag_text, date_text, number_text, text_or_empty
-from squadmetrics.functions.ratios import pct, hours, half_even_1dp, per_hour
+from squadmetrics.functions.ratios import pct, hours, half_even_1dp
 from squadmetrics.functions.text import has_visible_text, contains_any, regex_search
 
 __all__ = [
@@ -16,7 +16,6 @@ __all__ = [
     "pct",
     "hours",
     "half_even_1dp",
-    "per_hour",
     "has_visible_text",
     "contains_any",
     "regex_search",

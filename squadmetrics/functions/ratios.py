@@ -20,12 +20,6 @@ def hours(minutes: Column | str) -> Column:
     return _col(minutes).cast("double") / F.lit(60.0)
 
 
-def per_hour(count: Column | str, minutes: Column | str) -> Column:
-    """``count / (minutes / 60)``; null unless minutes are positive."""
-    m = _col(minutes)
-    return F.when(m > 0, _col(count).cast("double") / (m.cast("double") / F.lit(60.0)))
-
-
 def half_even_1dp(x: Column | str) -> Column:
     """Round to one decimal, halves to even, on the scaled binary value (48.25 -> 48.2)."""
     return F.rint(_col(x) * F.lit(10.0)) / F.lit(10.0)

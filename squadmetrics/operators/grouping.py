@@ -10,6 +10,7 @@ list of a group's rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,3 +95,8 @@ def top_k_per_group(df: DataFrame, by: By, order: Sequence[Column], k: int, rank
     keys = as_by(by)
     w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.partitionBy().orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def union_all(parts: list[DataFrame]) -> DataFrame:
+    """All rows of several tables with the same columns."""
+    return reduce(DataFrame.unionByName, parts)

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squadmetrics.operators.grouping import TEAM, By, as_by, count_true, grouped_agg
+from squadmetrics.operators.grouping import TEAM, By, as_by, count_true, grouped_agg, union_all
 from squadmetrics.sources.schemas import (
     ACTIVITY_DATASETS,
     ALL_ACTIVITY_DATASETS,
@@ -22,13 +22,6 @@ from squadmetrics.sources.schemas import (
 )
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def earliest_record_date(bundle: Mapping[str, DataFrame], by: By = TEAM) -> DataFrame:
     """Earliest time-axis date over improvements, meetings and documents.
 
@@ -42,7 +35,7 @@ def earliest_record_date(bundle: Mapping[str, DataFrame], by: By = TEAM) -> Data
     ]
     if not parts:
         raise ValueError("earliest_record_date needs at least one activity table")
-    return grouped_agg(_union(parts), keys, F.min("day").alias("earliest"))
+    return grouped_agg(union_all(parts), keys, F.min("day").alias("earliest"))
 
 
 def dataset_volumes(
@@ -57,7 +50,7 @@ def dataset_volumes(
     names = [n for n in ALL_ACTIVITY_DATASETS if n in bundle]
     if not names:
         raise ValueError("dataset_volumes needs at least one activity table")
-    tagged = _union([bundle[n].select(*keys, F.lit(i).alias("_ds")) for i, n in enumerate(names)])
+    tagged = union_all([bundle[n].select(*keys, F.lit(i).alias("_ds")) for i, n in enumerate(names)])
     counts = grouped_agg(
         tagged, keys, *[F.count_if(F.col("_ds") == F.lit(i)).alias(n) for i, n in enumerate(names)]
     )
@@ -99,7 +92,7 @@ def key_metrics(bundle: Mapping[str, DataFrame], by: By = TEAM) -> DataFrame:
         )
     if not parts:
         raise ValueError("key_metrics needs at least one of improvements, meetings, deliverables")
-    tagged = _union(parts)
+    tagged = union_all(parts)
     aggs = []
     for i, name in enumerate((IMPROVEMENTS, MEETINGS, DELIVERABLES)):
         hit_name, _, total_name = columns[name]
@@ -122,6 +115,6 @@ def ingested_counts(bundle: Mapping[str, DataFrame], by: By = TEAM) -> DataFrame
         )
         for name, df in bundle.items()
     ]
-    return _union(parts).groupBy("dataset", *keys).agg(
+    return union_all(parts).groupBy("dataset", *keys).agg(
         F.count(F.lit(1)).alias("rows"), count_true("_dated").alias("dated_rows")
     )

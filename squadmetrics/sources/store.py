@@ -19,13 +19,13 @@ import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from squadmetrics.operators.grouping import union_all
 from squadmetrics.operators.volumes import ingested_counts
 from squadmetrics.sources.encoding import encode_records
 from squadmetrics.sources.readers import CSV_TIMESTAMP_FORMAT, read_sheet_csv
@@ -146,7 +146,7 @@ def append_records(
     """
     write_batch({name: validate_records(name, df) for name, df in typed.items()}, store_dir, batch_id)
     parts = [_stored(spark, store_dir, name, batch_id).select(F.lit(name).alias("dataset"), "team_id", "validity") for name in typed]
-    return reduce(DataFrame.unionByName, parts).groupBy("dataset", "team_id").agg(
+    return union_all(parts).groupBy("dataset", "team_id").agg(
         F.count_if(F.col("validity") == VALID).alias("appended"), F.count_if(F.col("validity") == REJECTED).alias("rejected")
     )
 

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from squadmetrics.functions import pct
-from squadmetrics.operators.alerts import LOW_APPLICATION, LOW_PRIORITIZATION
+from squadmetrics.operators.alerts import LEAST_APPLIED, LEAST_PRIORITIZED_PCT, LOW_APPLICATION, LOW_PRIORITIZATION
 from squadmetrics.operators.filters import in_period
 from squadmetrics.operators.grouping import count_true, sum_or_zero
 from squadmetrics.sources.schemas import (
@@ -260,7 +260,9 @@ def alert_inputs_stream(improvements: DataFrame, reviews: DataFrame, period: Per
     )
 
 
-def alert_states(inputs: DataFrame, application_threshold: float = 0.5, priority_threshold: float = 80.0) -> DataFrame:
+def alert_states(
+    inputs: DataFrame, application_threshold: float = LEAST_APPLIED, priority_threshold: float = LEAST_PRIORITIZED_PCT
+) -> DataFrame:
     """(team_id, alert, firing) for both alerts of every team in ``inputs``."""
     low_app = (F.col("total") > 0) & (F.col("applied") < F.col("total") * F.lit(float(application_threshold)))
     low_pri = (F.col("stories") > 0) & (pct("prioritized", "stories") < F.lit(float(priority_threshold)))
