@@ -205,14 +205,16 @@ def scored_passages(docs: DataFrame, model: Model, text: str = "text", keep: lis
     have no passages and a surprise of 0.
     """
     keep = keep or []
-    rows = docs.select(*[F.col(c).alias(f"c{i}") for i, c in enumerate(keep)], F.coalesce(F.col(text), F.lit("")).alias("text"))
+    sent = keep if text in keep else [*keep, text]
+    rows = docs.select(*[F.col(c).alias(f"c{i}") for i, c in enumerate(sent)])
     kinds = [f"c{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(keep)]
+    source = f"c{sent.index(text)}"
     scores = model.scores
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, surprises = [], []
-            for i, j, _, words in word_slices(batch.column("text"), BETWEEN_LETTERS, fold_case=True):
+            for i, j, _, words in word_slices(batch.column(source), BETWEEN_LETTERS, fold_case=True):
                 scored, values = scores.of(words)
                 bounds = np.searchsorted(scored, words.first)
                 for t in range(j - i):
@@ -228,7 +230,8 @@ def scored_passages(docs: DataFrame, model: Model, text: str = "text", keep: lis
                     surprises.append(sum(p["surprise"] for p in mine))
             kind = pa.list_(pa.struct([("text", pa.string()), ("score", pa.float64()), ("surprise", pa.float64())]))
             made = [pa.array(found, kind), pa.array(surprises, pa.float64())]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *made], [*batch.schema.names[:-1], "passages", "surprise"])
+            kept = batch.select([f"c{i}" for i in range(len(keep))])
+            yield pa.RecordBatch.from_arrays([*kept.columns, *made], [*kept.schema.names, "passages", "surprise"])
 
     told = rows.mapInArrow(run, ", ".join([*kinds, f"passages {PASSAGES}", "surprise double"]))
     return told.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(keep)], "passages", "surprise")
