@@ -78,33 +78,59 @@ def mixed(docs: DataFrame, text: str = "text", id: str = "doc_id", source: str =
     plan = plan.withColumn("full", full).withColumn("room", F.col("target") - F.col("full") * F.col("source_size") + 0.5)
     plan = written(plan.withColumn("buckets", F.ceil(F.col("rows") / _ROWS_PER_BUCKET)).drop("_of", "rows"), "mix-plan")
 
-    joined = rows.join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn("bucket", F.pmod("key", "buckets"))
-    edges = written(_edges(joined), "mix-edges")
-    chosen = _first_fit(joined, edges)
-    edge = edges.join(chosen, ["number"], "left").select("edge_of", "edge_bucket", "chosen")
-    extra = (F.col("bucket") < F.col("edge_bucket")) | ((F.col("bucket") == F.col("edge_bucket")) & F.array_contains("chosen", F.col("key")))
+    joined = rows.join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn("bucket", F.pmod("key", "buckets")).withColumn("number", F.xxhash64("of", F.lit(2)))
+    passes = _passes(joined, plan)
+    extra = F.exists("passes", lambda p: _open(p) & ((F.col("bucket") < p["edge"]) | p["edge"].isNull() | ((F.col("bucket") == p["edge"]) & F.array_contains(p["chosen"], F.col("key")))))
     copies = F.least(F.col("full") + F.coalesce(extra, F.lit(False)).cast("int"), F.lit(MOST_COPIES)).cast("int")
-    return joined.join(edge, F.col("source").eqNullSafe(F.col("edge_of")), "left").select(
+    return joined.join(passes, "number", "left").select(
         F.col("id").alias(id), "text_key", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
     )
 
 
-def _edges(joined: DataFrame) -> DataFrame:
-    """The bucket in which each source's room for one more copy runs out, and the room left there.
+def _open(state: Column) -> Column:
+    """Whether a pass over the buckets after ``state.after`` tries the row: it has words, and no more than there is room for."""
+    return (F.col("bucket") > state["after"]) & (F.col("size") > 0) & (F.col("size") <= state["room"])
 
-    Buckets hold about ``_ROWS_PER_BUCKET`` rows, dealt by hash; those before
-    the edge get the copy, those after it do not.
+
+def _passes(joined: DataFrame, plan: DataFrame) -> DataFrame:
+    """``number, passes``: how each source's room for one more copy is filled.
+
+    A pass takes all documents up to the bucket where the room runs out, its
+    ``edge``, and there those that still fit. What room is left goes to a pass
+    over the later buckets without the documents that are too large for it,
+    until none is left that fits.
+    """
+    state = F.struct(F.lit(-1).cast("long").alias("after"), F.col("room").cast("double").alias("room"))
+    states = plan.select(F.xxhash64("of", F.lit(2)).alias("number"), state.alias("state"))
+    done = None
+    while True:
+        tried = joined.select("number", "bucket", "key", "size").join(states, "number").where(_open(F.col("state")))
+        edges = written(_edges(tried), "mix-edges")
+        chosen = written(_first_fit(tried, edges), "mix-chosen")
+        found = states.join(edges, "number", "left").join(chosen, "number", "left")
+        made = found.select("number", F.struct("state.after", "state.room", F.col("edge"), F.col("fit.chosen").alias("chosen")).alias("pass"))
+        done = made if done is None else done.unionByName(made)
+        if edges.isEmpty():
+            return written(done.groupBy("number").agg(F.collect_list("pass").alias("passes")), "mix-passes")
+        following = F.struct(F.col("edge").alias("after"), F.col("fit.left").alias("room")).alias("state")
+        states = written(found.where("edge is not null").select("number", following), "mix-states")
+
+
+def _edges(tried: DataFrame) -> DataFrame:
+    """``number, edge, left``: the bucket in which each source's room runs out, and the room left there.
+
+    Buckets hold about ``_ROWS_PER_BUCKET`` rows, dealt by hash.
     """
-    sums = joined.groupBy("of", "room", "bucket").agg(F.sum("size").alias("words"))
-    upto = F.sum("words").over(Window.partitionBy("of").orderBy("bucket"))
-    over = sums.withColumn("upto", upto).where(F.col("upto") > F.col("room"))
-    edge = over.groupBy("of").agg(F.min(F.struct("bucket", (F.col("room") - F.col("upto") + F.col("words")).alias("left"))).alias("edge"))
-    return edge.select(F.col("of").alias("edge_of"), F.col("edge.bucket").alias("edge_bucket"), F.col("edge.left").alias("left"), F.xxhash64("of", F.lit(2)).alias("number"))
+    sums = tried.groupBy("number", "state", "bucket").agg(F.sum("size").alias("words"))
+    upto = F.sum("words").over(Window.partitionBy("number").orderBy("bucket"))
+    over = sums.withColumn("upto", upto).where(F.col("upto") > F.col("state.room"))
+    edge = over.groupBy("number").agg(F.min(F.struct("bucket", (F.col("state.room") - F.col("upto") + F.col("words")).alias("left"))).alias("first"))
+    return edge.select("number", F.col("first.bucket").alias("edge"), F.col("first.left").alias("left"))
 
 
-def _first_fit(joined: DataFrame, edges: DataFrame) -> DataFrame:
-    """``number, chosen``: the keys at each source's edge that still fit, tried in the order of their hashes."""
-    rows = joined.join(edges, F.col("of").eqNullSafe(F.col("edge_of")) & (F.col("bucket") == F.col("edge_bucket")))
+def _first_fit(tried: DataFrame, edges: DataFrame) -> DataFrame:
+    """``number, fit``: the keys at each source's edge that still fit, tried in the order of their hashes, and the room left after them."""
+    rows = tried.join(edges, "number").where("bucket = edge")
     units = rows.groupBy("number", "left", "key").agg(F.sum("size").alias("words"))
     units = units.groupBy("number", "left").agg(F.array_sort(F.collect_list(F.struct(F.xxhash64("key").alias("turn"), "key", "words"))).alias("units"))
     start = F.struct(F.col("left").alias("left"), F.array().cast("array<bigint>").alias("chosen"))
@@ -116,7 +142,7 @@ def _first_fit(joined: DataFrame, edges: DataFrame) -> DataFrame:
             F.when(fits, F.array_append(state["chosen"], unit["key"])).otherwise(state["chosen"]).alias("chosen"),
         )
 
-    return units.select("number", F.aggregate("units", start, fit)["chosen"].alias("chosen"))
+    return units.select("number", F.aggregate("units", start, fit).alias("fit"))
 
 
 def mix(docs: DataFrame, text: str = "text", id: str = "doc_id", source: str = "source") -> DataFrame:

@@ -56,6 +56,19 @@ def test_mix_meets_the_targets(spark):
     assert Counter((r.doc_id, len((r.text or "").split())) for r in mixing.mix(docs).collect()) == copies
 
 
+def test_no_document_left_out_fits(spark):
+    rows = [(i, "w " * (100 if i else 100_000), source) for source in "abcdef" for i in range(1000)]
+    rows = [(i + 1000 * ord(source), text, source) for i, text, source in rows]
+    source_of = {i: source for i, _, source in rows}
+    found = defaultdict(list)
+    for r in mixing.mixed(_docs(spark, rows)).collect():
+        found[source_of[r.doc_id]].append(r)
+    for taken in found.values():
+        fewest = min(r.copies for r in taken)
+        left_out = min((r.size for r in taken if r.copies == fewest), default=0)
+        assert -1 <= taken[0].target - sum(r.taken for r in taken) < left_out
+
+
 def test_rates_solve_the_dual(spark):
     rows = spark.createDataFrame([(10, 30.0), (10, 1e-6), (10, 10.0), (0, 0.0), (7, 0.0)], "size long, target double")
     for row in rows.select("*", mixing.rate(rows["size"], rows.target).alias("rate")).collect():
