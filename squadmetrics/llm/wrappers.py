@@ -53,7 +53,8 @@ CONSTANT_PAGES = 5
 SHAPES_AT_ONCE = 500
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|object|audio|video|canvas)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>?"
+    r"<!--.*?(?:-->|\Z)|<svg(?:\s(?:[^>\"']|\"[^\"]*\"|'[^']*')*)?/>"
+    r"|<(script|style|noscript|template|svg|iframe|textarea|object|audio|video|canvas)(?=[\s/>]).*?(?:</\1\s*>|\Z)|<[!?][^>]*>?"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>?|[^<]+|<",
     re.S | re.I,
 )

@@ -42,6 +42,12 @@ def test_odd_pages(spark):
     assert _texts(spark, []) == {}
 
 
+def test_text_after_custom_and_self_closed_elements_stays():
+    for element in ("<video-js id=a></video-js>", "<audio-player></audio-player>", "<svg-icon></svg-icon>", "<template-x></template-x>", "<svg/>", '<svg class="a>b" />'):
+        assert wrappers.blocks(f"<p>before</p>{element}<p>after</p>")[1] == ["before", "after"], element
+    assert wrappers.blocks("<p>a</p><svg viewBox='0 0'><path d='M0'/><text>x</text></svg><video\nsrc=b>old browser</video><p>b</p>")[1] == ["a", "b"]
+
+
 def test_alignment_makes_differences_optional():
     a, b = ("< <body <p # > > >", [(1, 5, 5)]), ("< <body <h1 # > <p # > > >", [(2, 1, 2), (2, 5, 5)])
     wrapper = wrappers.Wrapper.of(*a).aligned(wrappers.Wrapper.of(*b))
