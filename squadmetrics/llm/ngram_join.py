@@ -242,23 +242,24 @@ def _compared(docs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     own = F.pmod(F.xxhash64("set_key"), "blocks").cast("int")
     rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = rows.withColumn("block", F.least("own", "other").cast("long") * F.col("blocks") + F.greatest("own", "other"))
-    rows = rows.withColumn("part", (F.col("own") > F.col("other")).cast("int"))
+    rows = rows.withColumn("part", (F.col("own") > F.col("other")).cast("int")).withColumn("within", F.col("own") == F.col("other"))
 
     def work(table: pa.Table, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         keys, copies, size, part = (table.column(c).to_numpy() for c in ("set_key", "copies", "size", "part"))
+        within = table.column("within").to_pylist()
         shingles = table.column("shingles").to_pylist()
         head, links = keys.copy(), np.zeros(len(keys), np.int64)
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             shared = shared_counts([np.frombuffer(s, np.uint64) for s in shingles[a:b]])
             linked = shared >= threshold * (size[a:b, None] + size[None, a:b] - shared) - 1e-9
-            if part[a:b].any():
+            if not within[a]:
                 linked &= part[a:b, None] != part[None, a:b]
             np.fill_diagonal(linked, False)
             links[a:b] = linked @ copies[a:b]
             head[a:b] = keys[a:b][roots(linked)]
         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(head), pa.array(links)], ["set_key", "root", "links"])
 
-    return by_group(rows.select("group", "block", "part", "set_key", "copies", "size", "shingles"), ["group", "block"], work, "set_key long, root long, links long")
+    return by_group(rows.select("group", "block", "part", "within", "set_key", "copies", "size", "shingles"), ["group", "block"], work, "set_key long, root long, links long")
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
