@@ -133,7 +133,7 @@ def blocks(page: str) -> tuple[str, list[str], list[int]]:
 class Wrapper:
     """An alignment of shapes: ``tokens``, which of them are ``optional``, and what is known of the text in each slot.
 
-    The text of a slot is described by its pages and the smallest and largest
+    The text of a slot is described by its different pages and the smallest and largest
     hash among its texts, which are equal while the text never changes.
     """
 
@@ -235,13 +235,18 @@ def article_texts(pages: DataFrame, id: str = "page_id", url: str = "url", html:
 
 def _labelled(read: DataFrame) -> DataFrame:
     """``host, shape_key, article``: for every shape of a host which of its slots hold the article."""
-    filled = read.select("host", "shape_key", "shape", F.explode(F.arrays_zip("slots", "texts")).alias("at"))
-    slots = filled.groupBy("host", "shape_key", "at.slots").agg(
-        F.count("*").alias("pages"), F.min(F.xxhash64("at.texts")).alias("least"), F.max(F.xxhash64("at.texts")).alias("most"), F.first("shape").alias("shape")
-    )
-    shapes = slots.groupBy("host", "shape_key").agg(
-        F.first("shape").alias("shape"), F.array_sort(F.collect_list(F.struct("slots", "pages", "least", "most"))).alias("known")
-    )
+    # Copies of a page say nothing about what its host repeats, so each page counts once, for one of its shapes.
+    hashes = F.transform("texts", lambda t: F.xxhash64(t)).alias("hashes")
+    different = read.select("host", "shape_key", F.xxhash64("texts").alias("page_key"), "shape", "slots", hashes).where(F.size("slots") > 0)
+    different = written(different.dropDuplicates(["host", "shape_key", "page_key"]), "different-pages")
+    counted = different.groupBy("host", "page_key").agg(F.min("shape_key").alias("counted"))
+    filled = different.drop("shape").join(counted, ["host", "page_key"]).withColumn("pages", (F.col("shape_key") == F.col("counted")).cast("int"))
+    filled = filled.select("host", "shape_key", "page_key", "pages", F.inline(F.arrays_zip("slots", "hashes")))
+    least, most = F.min("hashes").alias("least"), F.max("hashes").alias("most")
+    filled = filled.groupBy("host", "shape_key", "page_key", "slots").agg(F.max("pages").alias("pages"), least, most)
+    slots = filled.groupBy("host", "shape_key", "slots").agg(F.sum("pages").alias("pages"), F.min("least").alias("least"), F.max("most").alias("most"))
+    known = slots.groupBy("host", "shape_key").agg(F.array_sort(F.collect_list(F.struct("slots", "pages", "least", "most"))).alias("known"))
+    shapes = different.groupBy("host", "shape_key").agg(F.first("shape").alias("shape")).join(known, ["host", "shape_key"])
     shapes = written(shapes, "page-shapes")
     wrappers = shapes.select("host", F.to_json(F.struct("shape", "known")).alias("wrapper"), F.lit(True).alias("raw"))
     while True:

@@ -31,6 +31,13 @@ def test_constant_lines_go_where_no_article_is_marked(spark):
     assert found[9] == "Part\nStory 9 begins.\nMore 9."
 
 
+def test_copies_of_a_page_keep_its_text(spark):
+    page = "<div{}><h1>Headline</h1><p>The only paragraph.</p></div>"
+    rows = [(i, f"http://e.example/?from={i}", page.format("")) for i in range(8)]
+    rows += [(10 + i, f"http://f.example/?from={i}", page.format(f" class=seen{'abcdefgh'[i]}")) for i in range(8)]
+    assert set(_texts(spark, rows).values()) == {"Headline\nThe only paragraph."}
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, None, ""), (3, "x", "no tags & none"), (4, "", "<"), (5, "http://c", "<p>" * 3000 + "deep"), (6, "http://c", "<div>" * 800 + "deep"),
             (7, "http://c", "<a title='x > y'>in</a> line &lt; 3 <b"), (10, "http://c", "<p>" + "word " * 50000)]
