@@ -37,14 +37,17 @@ def paired_blocks(rows: DataFrame, group: str, member: str, limit: int, weight:
     )
 
 
-def by_group(rows: DataFrame, keys: list[str], work: Callable, schema: str) -> DataFrame:
-    """``work(table)`` for every group of ``rows``, where a task sorts and streams its groups."""
+def by_group(rows: DataFrame, keys: list[str], work: Callable, schema: str, order: list | None = None) -> DataFrame:
+    """``work(table, bounds)`` for tables of whole groups of ``rows``, where a task sorts and streams its groups.
+
+    ``order`` sorts the rows within groups too; it begins with ``keys``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for groups, bounds in whole_groups(batches, keys):
             yield from work(groups, bounds)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    return rows.repartition(*keys).sortWithinPartitions(*(order or keys)).mapInArrow(run, schema)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:

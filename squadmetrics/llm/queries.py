@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadmetrics.llm import bpe, embedding_dedup, license_scan, line_dedup, mixing, multi_index, ngram_join, sharding, toxicity, wrappers
+from squadmetrics.llm import (
+    bpe,
+    centroids,
+    embedding_dedup,
+    license_scan,
+    line_dedup,
+    mixing,
+    multi_index,
+    ngram_join,
+    passage_dedup,
+    repetition,
+    sharding,
+    toxicity,
+    wrappers,
+)
 
 SHARDS = 8
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -94,3 +108,35 @@ def toxic_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, licenses`` for every document: the licence wordings it holds."""
     return license_scan.licenses(table(spark, data_dir, "documents"))
+
+
+def unrepeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id, n_words, n_removed, kept_sha256``: every document without windows of 20 words that start earlier too."""
+    found = passage_dedup.without_repeated_passages(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``vec_id, cluster, distance, cluster_inertia, inertia, centroid_sha256`` for every embedding of 64 components."""
+    found = centroids.clustered(table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest)
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Per document its number of periodic runs, the longest one, and digests of all runs and of the text without them."""
+    found = repetition.without_repetition(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    listed = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    found = found.select("*", longest.alias("longest"))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.expr("longest.length * 1000 div -longest.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("collapsed_sha256"),
+    )

@@ -114,6 +114,21 @@ def _lower(data: np.ndarray) -> np.ndarray:
     return data + (upper * np.uint8(32))
 
 
+def joined_words(words: Words, kept: np.ndarray, valid: pa.Array) -> pa.Array:
+    """For each text its ``kept`` words, joined by single spaces; null where not ``valid``."""
+    counts = np.concatenate([[0], np.cumsum(kept)])[words.first]
+    begins, sizes = words.starts[kept], words.ends[kept] - words.starts[kept] + 1
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    copied = np.append(words.data, np.uint8(32))[np.repeat(begins - offsets[:-1], sizes) + np.arange(offsets[-1])]
+    copied[offsets[1:] - 1] = 32
+    # The last word of every text has no space behind it.
+    filled = np.diff(counts) > 0
+    copied = np.delete(copied, offsets[counts[1:][filled]] - 1)
+    ends = offsets[counts] - np.concatenate([[0], np.cumsum(filled)])
+    mask = pa.py_buffer(np.packbits(valid.to_numpy(zero_copy_only=False), bitorder="little"))
+    return pa.Array.from_buffers(pa.string(), len(valid), [mask, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(copied)])
+
+
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """For each text its distinct shingles of five words, sorted; a shorter text is one shingle, a text without words none."""
     for i, j, _, words in word_slices(texts):
