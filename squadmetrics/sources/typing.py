@@ -6,8 +6,9 @@ copied unchanged (no trimming, case kept) so that encode -> type round trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from squadmetrics.functions import day_first_date, sheet_flag, whole_number
 from squadmetrics.sources.schemas import (
@@ -21,7 +22,7 @@ from squadmetrics.sources.schemas import (
 )
 
 
-def type_improvements(raw: DataFrame) -> DataFrame:
+def type_improvements(raw: DataFrame, *more: Column) -> DataFrame:
     return raw.select(
         F.col("team_id").cast("bigint").alias("team_id"),
         F.col("melhoria_id").alias("improvement_id"),
@@ -34,10 +35,11 @@ def type_improvements(raw: DataFrame) -> DataFrame:
         F.col("status"),
         F.col("impacto").alias("impact"),
         F.col("loaded_at"),
+        *more,
     )
 
 
-def type_meetings(raw: DataFrame) -> DataFrame:
+def type_meetings(raw: DataFrame, *more: Column) -> DataFrame:
     return raw.select(
         F.col("team_id").cast("bigint").alias("team_id"),
         day_first_date("data").alias("held_on"),
@@ -50,10 +52,11 @@ def type_meetings(raw: DataFrame) -> DataFrame:
         F.col("decisoes_acoes").alias("decisions"),
         F.col("resultado").alias("outcome"),
         F.col("loaded_at"),
+        *more,
     )
 
 
-def type_deliverables(raw: DataFrame) -> DataFrame:
+def type_deliverables(raw: DataFrame, *more: Column) -> DataFrame:
     return raw.select(
         F.col("team_id").cast("bigint").alias("team_id"),
         day_first_date("data").alias("delivered_on"),
@@ -65,10 +68,11 @@ def type_deliverables(raw: DataFrame) -> DataFrame:
         F.col("status"),
         F.col("observacoes").alias("notes"),
         F.col("loaded_at"),
+        *more,
     )
 
 
-def type_backlog_reviews(raw: DataFrame) -> DataFrame:
+def type_backlog_reviews(raw: DataFrame, *more: Column) -> DataFrame:
     return raw.select(
         F.col("row_id").cast("bigint").alias("row_id"),
         F.col("team_id").cast("bigint").alias("team_id"),
@@ -80,23 +84,25 @@ def type_backlog_reviews(raw: DataFrame) -> DataFrame:
         F.col("status"),
         F.col("observacoes").alias("notes"),
         F.col("loaded_at"),
+        *more,
     )
 
 
-def type_questions(raw: DataFrame) -> DataFrame:
+def type_questions(raw: DataFrame, *more: Column) -> DataFrame:
     return raw.select(
         F.col("question_id").cast("bigint").alias("question_id"),
         F.col("team_id").cast("bigint").alias("team_id"),
         F.col("pergunta").alias("question"),
         F.col("asked_at"),
+        *more,
     )
 
 
-def type_teams(raw: DataFrame) -> DataFrame:
-    return raw.select(F.col("team_id").cast("bigint").alias("team_id"), "nome_equipe", "area")
+def type_teams(raw: DataFrame, *more: Column) -> DataFrame:
+    return raw.select(F.col("team_id").cast("bigint").alias("team_id"), "nome_equipe", "area", *more)
 
 
-_TYPERS = {
+TYPERS = {
     IMPROVEMENTS: type_improvements,
     MEETINGS: type_meetings,
     DELIVERABLES: type_deliverables,
@@ -106,7 +112,8 @@ _TYPERS = {
 }
 
 
-def type_records(name: str, raw: DataFrame) -> DataFrame:
-    """Type the raw rows of dataset ``name``."""
-    dataset(name)
-    return _TYPERS[name](raw)
+def type_records(name: str, raw: DataFrame, keep_cells: bool = False) -> DataFrame:
+    """Type the raw rows of dataset ``name``; ``keep_cells`` adds ``cells``, a map from sheet header to the text as typed."""
+    sheet = [f.name for f in dataset(name).raw_struct.fields if f.dataType == StringType()]
+    cells = F.map_from_arrays(F.array(*map(F.lit, sheet)), F.array(*map(F.col, sheet))).alias("cells")
+    return TYPERS[name](raw, *([cells] if keep_cells else []))
