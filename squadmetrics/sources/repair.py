@@ -50,6 +50,10 @@ def _stripped(cell: Column) -> Column:
     return F.regexp_replace(cell, r"(?U)^\s+|\s+$", "")
 
 
+def _plain(text: str) -> str:
+    return "".join(c for c in unicodedata.normalize("NFD", text.lower()) if not unicodedata.combining(c))
+
+
 def plain_text(cell: Column) -> Column:
     """Lower case, without accents (precomposed or combining) and surrounding white space."""
     bare = F.regexp_replace(F.lower(_stripped(cell)), r"\p{M}+", "")
@@ -60,9 +64,8 @@ def respelled(name: str, raw: DataFrame) -> DataFrame:
     """The raw rows of dataset ``name`` with repaired cells."""
     changed = {}
     for column, values in ALLOWED[name].items():
-        plain = plain_text(F.col(column))
-        match = F.coalesce(*[F.when(plain == plain_text(F.lit(v)), F.lit(v)) for v in values])
-        changed[column] = F.coalesce(match, F.col(column))
+        known = F.create_map(*[F.lit(text) for v in values for text in (_plain(v), v)])
+        changed[column] = F.coalesce(F.try_element_at(known, plain_text(F.col(column))), F.col(column))
     for column in DATES[name]:
         text = _stripped(F.col(column))
         day = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
