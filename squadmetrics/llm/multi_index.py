@@ -55,22 +55,25 @@ def nearest(
     if not sample.num_rows:
         return _ranked(entries.selectExpr("id query_id", "id", "cast(0 as double) score"), k, id)
     sampled = matrix(sample.column("vector"), dimension)
-    index = Index(sampled, entries.count())
+    index = Index(sampled, entries.count(), k + 1)
     indexed = written(_in_cells(entries, index, dimension), "cells")
     index.fill({row["cell"]: row["count"] for row in indexed.groupBy("cell").count().collect()})
-    index.measure(_every_nearest(indexed, sampled[:MEASURED], sample.column("id").to_numpy()[:MEASURED], dimension, k), sampled, recall)
+    tried = queried.orderBy(F.xxhash64("id", F.lit(23)), "id").limit(MEASURED).toArrow()
+    if tried.num_rows:
+        vectors = matrix(tried.column("vector"), dimension)
+        index.measure(_every_nearest(indexed, vectors, tried.column("id").to_numpy(), dimension, k), vectors, recall)
     return _ranked(_searched(indexed, queried, index, sampled, dimension, k), k, id)
 
 
 class Index:
     """Centroids of both halves, the entries in each cell, and how many a query has to see."""
 
-    def __init__(self, sample: np.ndarray, rows: int):
+    def __init__(self, sample: np.ndarray, rows: int, least: int = 1):
         self.half = max(1, sample.shape[1] // 2)
         n = min(MOST_CENTROIDS, len(sample), max(1, round(math.sqrt(rows / ENTRIES_PER_CELL))))
         self.centroids = [_centroids(sample[:, : self.half], n), _centroids(sample[:, self.half :], n)]
         self.entries: dict[int, int] = {}
-        self.depth = rows
+        self.depth, self.least = rows, least
 
     def fill(self, entries: dict[int, int]) -> None:
         self.entries = entries
@@ -83,10 +86,10 @@ class Index:
         return vectors[:, : self.half], vectors[:, self.half :]
 
     def visits(self, first: np.ndarray, second: np.ndarray) -> Iterator[int]:
-        """Cells by the sum of two distances, smallest first, until ``depth`` entries are seen."""
+        """Cells by the sum of two distances, smallest first, until ``depth`` entries, and ``least`` in any case, are seen."""
         a, b = first.argsort(), second.argsort()
         heap, seen = [(first[a[0]] + second[b[0]], 0, 0)], 0
-        while heap and seen < self.depth:
+        while heap and seen < max(self.depth, self.least):
             _, i, j = heapq.heappop(heap)
             cell = int(a[i] * len(b) + b[j])
             if cell in self.entries:
@@ -167,6 +170,7 @@ def _every_nearest(indexed: DataFrame, queries: np.ndarray, ids: np.ndarray, dim
 def _searched(indexed: DataFrame, queried: DataFrame, index: Index, sample: np.ndarray, dimension: int, k: int) -> DataFrame:
     """``query_id, id, score`` of the best entries in every cell that a query visits."""
     kind = indexed.schema["id"].dataType.simpleString()
+    sampled_in, n_cells = index.cells(sample), len(index.centroids[0]) * len(index.centroids[1])
 
     def visiting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,11 +178,16 @@ def _searched(indexed: DataFrame, queried: DataFrame, index: Index, sample: np.n
                 part = batch.slice(start, 256)
                 vectors = matrix(part.column("vector"), dimension)
                 first, second = (_towards(half, c) for half, c in zip(index.halves(vectors), index.centroids, strict=True))
-                # Whatever scores below k + 1 vectors of the sample is not among the k nearest.
+                cells = [list(index.visits(a, b)) for a, b in zip(first, second, strict=True)]
+                # Whatever scores below k + 1 sampled vectors of the visited cells is not among the k nearest in them.
                 least = np.full(len(vectors), -np.inf)
                 if len(sample) > k:
-                    least = np.partition(vectors @ sample.T, len(sample) - k - 1, axis=1)[:, len(sample) - k - 1]
-                cells = [list(index.visits(a, b)) for a, b in zip(first, second, strict=True)]
+                    scores = vectors @ sample.T
+                    for mine, visited in zip(scores, cells, strict=True):
+                        near = np.zeros(n_cells, bool)
+                        near[visited] = True
+                        mine[~near[sampled_in]] = -np.inf
+                    least = np.partition(scores, len(sample) - k - 1, axis=1)[:, len(sample) - k - 1]
                 yield pa.RecordBatch.from_arrays([part.column("id"), part.column("vector"), pa.array(least), pa.array(cells, pa.list_(pa.int32()))], ["id", "vector", "least", "cells"])
 
     queries = written(queried.select("id", "vector").mapInArrow(visiting, f"id {kind}, vector array<double>, least double, cells array<int>"), "visits")

@@ -38,8 +38,11 @@ ENDED_BY = {
     "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"}, "tr": {"tr", "tbody", "tfoot"}, "head": {"body"},
 }
 ARTICLES = frozenset(["article", "main"])
-FURNITURE = frozenset("head title nav footer aside form button select option dialog menu search fieldset legend".split())
-# Words in a class, id or role that name furniture, and those that name the article.
+FURNITURE = frozenset("head title nav footer aside button select option dialog menu search".split())
+# Furniture unless a whole article lies within.
+WRAPPED = frozenset("form fieldset legend".split())
+# Words in a class, id or role that name furniture, and those that name the article. A name with one of the
+# last words tells how an element relates to others or what state it is in (with-sidebar, menu-open).
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs byline comment comments complementary consent "
     "contentinfo cookie cookies copyright disclaimer discussion disqus footer gdpr login masthead menu modal nav navbar navigation "
@@ -48,6 +51,7 @@ FURNITURE_WORDS = frozenset(
 )
 COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply responses".split())
 ARTICLE_WORDS = frozenset("article story".split())
+RELATING_WORDS = frozenset("about after and before closed disabled enabled for from has in is no not of on open to with without".split())
 
 CONSTANT_PAGES = 5
 SHAPES_AT_ONCE = 500
@@ -115,8 +119,8 @@ def blocks(page: str) -> tuple[str, list[str], list[int]]:
             while stack[-1].tag in ENDED_BY and tag in ENDED_BY[stack[-1].tag]:
                 close()
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(found[4] or found[7] or ""))
-            words = dict.fromkeys(w.lower() for w in _WORD.findall(names))
-            element = _Element(tag, ".".join([tag, *words]))
+            words = dict.fromkeys("-".join(_WORD.findall(name)).lower() for name in names.split())
+            element = _Element(tag, ".".join([tag, *filter(None, words)]))
             if tag not in EMPTY:
                 stack.append(element)
     end_text()
@@ -185,22 +189,34 @@ def _joined(a, b) -> tuple[int, int, int]:
     return a[0] + b[0], min(a[1], b[1]), max(a[2], b[2])
 
 
+def _named(names: list[str], words: frozenset[str]) -> bool:
+    return any(words.intersection(parts := name.split("-")) and not RELATING_WORDS.intersection(parts) for name in names)
+
+
 def article_slots(shape: str, wrapper: Wrapper) -> list[bool]:
-    """Which slots of a page's shape hold its article."""
+    """Which slots of a page's shape hold its article.
+
+    What the names of outer containers suggest doesn't count for an article
+    within them; only menus, footers, asides and comments keep theirs.
+    """
     places: list[tuple[bool, bool]] = []
-    stack = [(False, False)]
+    stack = [(False, False, False)]
     for token in shape.split():
         if token == "#":
-            places.append(stack[-1])
+            inside, furniture, never = stack[-1]
+            places.append((inside, furniture or never))
         elif token == ">":
             stack.pop()
         else:
-            tag, *words = token[1:].split(".")
-            inside, furniture = stack[-1]
-            article = tag in ARTICLES or bool(ARTICLE_WORDS.intersection(words))
-            named = COMMENT_WORDS if article or tag in ("body", "html", "") else FURNITURE_WORDS
-            furniture = furniture or tag in FURNITURE or (tag == "header" and not inside) or bool(named.intersection(words))
-            stack.append((inside or (article and not furniture), furniture))
+            tag, *names = token[1:].split(".")
+            inside, furniture, never = stack[-1]
+            page = tag in ("body", "html", "")
+            never = never or tag in FURNITURE or (not page and _named(names, COMMENT_WORDS))
+            if (tag in ARTICLES or _named(names, ARTICLE_WORDS)) and not never:
+                furniture, inside = furniture and inside, True
+            elif not page:
+                furniture = furniture or tag in WRAPPED or (tag == "header" and not inside) or _named(names, FURNITURE_WORDS)
+            stack.append((inside, furniture, never))
     if any(inside and not furniture for inside, furniture in places):
         return [inside and not furniture for inside, furniture in places]
     known = [wrapper.slots[i] if i is not None else (0, 0, 1) for i in wrapper.slots_of(shape)]

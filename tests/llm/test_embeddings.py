@@ -59,3 +59,28 @@ def test_tables_with_few_rows(spark, rows):
     frame = spark.createDataFrame(rows, SCHEMA)
     assert embedding_dedup.near_duplicates(frame).count() == len(rows)
     assert multi_index.nearest(frame, frame.vec_id % 20 == 0).count() == (1 if len(rows) == 2 else 0)
+
+
+def test_few_of_many_cells_are_visited_and_still_give_k_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(multi_index, "ENTRIES_PER_CELL", 40)
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(40, 16))
+    vectors = centres[np.arange(4000) % 40] + 0.2 * rng.normal(size=(4000, 16))
+    # A small group far from all others.
+    vectors = np.concatenate([vectors, 30 * np.eye(16)[0] + 0.1 * rng.normal(size=(10, 16))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    visited = []
+    visits = multi_index.Index.visits
+    monkeypatch.setattr(multi_index.Index, "visits", lambda self, a, b: (visited.append((self.depth, len(self.entries))), visits(self, a, b))[1])
+    found = multi_index.nearest(table, table.vec_id % 10 == 0).collect()
+    by_query = {}
+    for r in found:
+        by_query.setdefault(r.query_id, set()).add(r.vec_id)
+    assert {len(v) for v in by_query.values()} == {20} and len(by_query) == 401
+    hits = 0
+    for q, near in by_query.items():
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        hits += len(near & set(np.argsort(-scores)[:20].tolist()))
+    assert hits >= 0.9 * 20 * len(by_query)
+    assert max(cells for _, cells in visited) >= 30

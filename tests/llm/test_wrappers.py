@@ -38,6 +38,17 @@ def test_copies_of_a_page_keep_its_text(spark):
     assert set(_texts(spark, rows).values()) == {"Headline\nThe only paragraph."}
 
 
+def test_names_of_containers_do_not_hide_an_article(spark):
+    article = "<article><h1>Title {0}</h1><div class='notice-of-award'><p>Text {0}</p></div><div class='google-ad'>Buy {0}</div></article>"
+    outer = ["<form id=aspnet>{}</form>", "<div class='layout with-sidebar'>{}</div>", "<div class='menu-open'>{}</div>", "<div class=modal><main>{}</main></div>"]
+    for pages in (1, 7):
+        rows = [(10 * k + i, f"http://h{pages}{k}.example/{i}", "<nav>Home</nav>" + o.format(article.replace("{0}", str(i)))) for k, o in enumerate(outer) for i in range(pages)]
+        for number, text in _texts(spark, rows).items():
+            assert text == f"Title {number % 10}\nText {number % 10}"
+    cards = "<main><p>Story</p><div class=related><article>Other story</article></div></main><aside><article>Teaser</article></aside><div id=comments><article>Nice</article></div>"
+    assert _texts(spark, [(1, "http://g.example", cards)]) == {1: "Story"}
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, None, ""), (3, "x", "no tags & none"), (4, "", "<"), (5, "http://c", "<p>" * 3000 + "deep"), (6, "http://c", "<div>" * 800 + "deep"),
             (7, "http://c", "<a title='x > y'>in</a> line &lt; 3 <b"), (10, "http://c", "<p>" + "word " * 50000)]
