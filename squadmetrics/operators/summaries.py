@@ -108,15 +108,21 @@ def page_types(bundle: Mapping[str, DataFrame], periods: Mapping[str, tuple[dt.d
 def moving_figures(summary: DataFrame, first: dt.date, last: dt.date, days_back: int = 30) -> DataFrame:
     """For every day from ``first`` to ``last``: each team's figures from ``days_back`` days before to that day.
 
-    Days on which a team has no row in its period are absent.
+    Days on which a team has no row in its period are absent. Every day is made
+    once, and its period is read off the team's days in order, so the memory of a
+    task does not depend on the number of teams.
     """
-    earliest, latest = F.greatest(F.col("day"), F.lit(first)), F.least(F.date_add("day", days_back), F.lit(last))
     near = summary.where(in_period("day", first - dt.timedelta(days=days_back), last))
-    moved = near.withColumn("as_of", F.explode(F.sequence(earliest, latest)))
-    sums = moved.groupBy("team_id", "as_of").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in FIGURES], F.count_if(F.col("documents") > 0).alias("active_days")
-    )
-    return sums.drop("with_template").withColumn("hours_per_day", F.try_divide(hours("document_minutes"), F.col("active_days")))
+    team = Window.partitionBy("team_id")
+    following = F.lead("day", 1, last + dt.timedelta(days=1)).over(team.orderBy("day"))
+    until = F.least(F.date_add("day", days_back), F.date_sub(following, 1), F.lit(last))
+    days = near.withColumn("_until", until).withColumn("as_of", F.explode(F.sequence("day", "_until")))
+    own = F.col("as_of") == F.col("day")
+    days = days.select("team_id", "as_of", *[F.when(own, F.col(c)).otherwise(0).alias(c) for c in FIGURES if c != "with_template"])
+    period = team.orderBy(F.unix_date("as_of")).rangeBetween(-days_back, 0)
+    active = F.count_if(F.col("documents") > 0).over(period).alias("active_days")
+    sums = days.select("team_id", "as_of", *[F.sum(c).over(period).cast("bigint").alias(c) for c in FIGURES if c != "with_template"], active)
+    return sums.where(F.col("as_of") >= F.lit(first)).withColumn("hours_per_day", F.try_divide(hours("document_minutes"), F.col("active_days")))
 
 
 def weekly_rhythm(summary: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -11,6 +12,7 @@ from compare import rows_of_spark
 from squadmetrics import operators as ops
 from squadmetrics.jobs import activity, assistant, backlog, deliverables, improvements, meetings
 from squadmetrics.jobs.common import scoped
+from squadmetrics.operators.summaries import FIGURES, moving_figures
 from squadmetrics.sources.schemas import DELIVERABLES, MEETINGS
 from squadmetrics.sources.store import land_exports, read_store
 from squadmetrics.sources.readers import read_raw
@@ -110,3 +112,22 @@ def test_applied_plus_pending_is_total(spark, data_root):
 
     rows = ops.improvement_kpis(scoped(spark, str(data_root / "odd"), IMPROVEMENTS)).collect()
     assert rows and all(r.applied + r.pending == r.total for r in rows)
+
+
+def test_moving_figures_make_every_day_once(spark):
+    """Repeated days of all teams would pile up in the memory of an aggregate."""
+    first, last = dt.date(2024, 3, 1), dt.date(2024, 4, 30)
+    rows = [(team, dt.date(2024, 1, 20) + dt.timedelta(days=d), *[d + k for k in range(len(FIGURES))]) for team in (1, None) for d in (0, 11, 12, 50, 81, 100, 120)]
+    summary = spark.createDataFrame(rows, "team_id long, day date, " + ", ".join(f"{c} long" for c in FIGURES))
+    found = moving_figures(summary, first, last)
+    assert "Aggregate" not in plan_of(found)
+    at = FIGURES.index("document_minutes") + 2
+    expected = {}
+    for n in range((last - first).days + 1):
+        as_of = first + dt.timedelta(days=n)
+        for team in (1, None):
+            if near := [r[at] for r in rows if r[0] == team and 0 <= (as_of - r[1]).days <= 30]:
+                expected[team, as_of] = (sum(near), len(near))
+    got = found.collect()
+    assert len(got) == len(expected)
+    assert {(r.team_id, r.as_of): (r.document_minutes, r.active_days) for r in got} == expected
