@@ -108,6 +108,20 @@ def test_rows_of_numbers_are_compared_with_each_other(spark):
     assert all(found[i] + found[i + 1] == 1 and found[i + 2] == found[i + 3] == 0 for i in range(0, len(rows), 4))
 
 
+def test_similar_lines_are_found_among_many_with_the_same_stretches(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("etaoinshrdlucm", k=5)) for _ in range(12)]
+    rows = []
+    for n in range(200):
+        line = rng.choices(words, k=27)
+        # Every third word gets a typo made up for the test, so a stretch is never followed by the same text.
+        other = [w[:2] + rng.choice("bfgjkpqvwxyz") + w[3:] if at % 3 == 2 else w for at, w in enumerate(line)]
+        rows += [(2 * n, " ".join(line)), (2 * n + 1, " ".join(other) if n % 2 else " ".join(rng.choices(words, k=27)))]
+    found = Counter(r.doc_id // 2 for r in line_dedup.without_repeated_lines(_docs(spark, rows)).where("n_removed = 1").collect())
+    assert max(found.values()) == 1 and all(n % 2 for n in found)
+    assert len(found) >= 85
+
+
 def line_dedup_key(line):
     return " ".join("".join(c if c.isalnum() else " " for c in line.lower()).split())
 
