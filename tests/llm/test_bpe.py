@@ -64,3 +64,19 @@ def test_columns(spark, library):
         text = TEXTS[row.i] or ""
         assert _ids(row.ids) == library.encode_ordinary(text)
         assert bytes(row.back) == text.encode()
+
+
+def test_texts_of_ascii_characters_are_split_alike(codec):
+    every = [chr(i) for i in range(128)]
+    text = "".join(a + b + c for a in every for b in every for c in " a1\n'")
+    assert codec.ascii_pieces(text) == codec.pieces(text)
+
+
+def test_pieces_in_use_are_encoded_once(codec, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 20)
+    made = bpe.Codec(b"\n".join(RANKS.read_bytes().splitlines()[:256]))
+    encoded, encode_piece = [], made.known.encode_piece
+    made.known.encode_piece = lambda piece: encoded.append(piece) or encode_piece(piece)
+    for i in range(200):
+        made.encode(f"often {i}")
+    assert encoded.count(b"often") == 1
