@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from squadmetrics.llm import line_dedup, ngram_join, toxicity
 
@@ -122,6 +123,20 @@ def test_similar_lines_are_found_among_many_with_the_same_stretches(spark):
     assert len(found) >= 85
 
 
+def test_lines_with_only_a_common_phrase_in_common_are_compared(spark):
+    rng = random.Random(10)
+    phrases = spark.createDataFrame([("".join(rng.choices("etaoinshrdlucm", k=9)),) for _ in range(3000)], "phrase string")
+    # Its hash is so small that every line is listed under it.
+    phrase = phrases.orderBy(F.xxhash64("phrase")).first().phrase
+    rows = []
+    for n in range(100):
+        blocks = ["".join(rng.choices("etaoinshrdlucm", k=8)) for _ in range(8)]
+        # Made up for the test: after the phrase, every ninth character differs.
+        rows += [(2 * n + k, phrase + "".join(rng.choice(edits) + block for block in blocks)) for k, edits in enumerate(["bfgjk", "pqvwx"])]
+    found = Counter(r.doc_id // 2 for r in line_dedup.without_repeated_lines(_docs(spark, rows)).where("n_removed = 1").collect())
+    assert found == Counter(range(100))
+
+
 def line_dedup_key(line):
     return " ".join("".join(c if c.isalnum() else " " for c in line.lower()).split())
 
