@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from squadmetrics.llm import line_dedup, ngram_join, toxicity
+from squadmetrics.llm import line_dedup, ngram_join, scratch, toxicity
 
 SCHEMA = "doc_id long, text string, id string, size int, key int, line string, class int"
 ODD = [(900, None), (901, ""), (902, " \n "), (903, "one two"), (904, "one two"), (None, "three four five"), (905, "x " * 30000)]
@@ -137,6 +137,15 @@ def test_lines_with_only_a_common_phrase_in_common_are_compared(spark):
     assert found == Counter(range(100))
 
 
+def test_lines_that_share_nothing_leave_little_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "checkpoint_dir", lambda _: str(tmp_path))
+    rng = random.Random(12)
+    rows = [(n, " ".join("".join(rng.choices("etaoinshrdlucm", k=5)) for _ in range(50))) for n in range(5000)]
+    assert line_dedup.without_repeated_lines(_docs(spark, rows)).where("n_removed > 0").count() == 0
+    left = sum(p.stat().st_size for p in tmp_path.rglob("*.parquet"))
+    assert left < sum(len(text) for _, text in rows) / 2
+
+
 def line_dedup_key(line):
     return " ".join("".join(c if c.isalnum() else " " for c in line.lower()).split())
 
