@@ -169,6 +169,27 @@ def test_months_are_few_files(spark, scratch):
     assert len(list(Path(scratch, DELIVERABLES).rglob("part-*.parquet"))) <= 16
 
 
+def test_landing_shuffles_only_what_rows_bring(spark, scratch, monkeypatch):
+    from squadmetrics.sources import store
+
+    plans, placed = [], store._placed
+
+    def seen(*args):
+        df = placed(*args)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(store, "_placed", seen)
+    # Made-up entries: repeated, undated and without a status.
+    rows = _deliverables(spark, dict(data="01/03/2024"), dict(data="01/03/2024"), dict(data="x"), dict(data=None), dict(data="31/03/2024", status=None))
+    store.write_batch({DELIVERABLES: rows}, scratch, "typed")
+    above, below = plans[0].split("Exchange", 1)
+    assert all(c in above and c not in below for c in (" AS violations", " AS cells", " AS origin", " AS validity"))
+    assert Counter(rows_of_spark(read_store(spark, scratch, DELIVERABLES))) == Counter(rows_of_spark(rows))
+    months = store.stored_months(spark, scratch, [DELIVERABLES]).collect()
+    assert {(r.month, r.rows, r.files) for r in months} == {("2024-03", 3, 1), ("undated", 2, 1)}
+
+
 def test_jobs_write_batches_side_by_side_and_read_the_store(spark, data_root, scratch):
     import datetime as dt
 
