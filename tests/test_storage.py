@@ -184,12 +184,24 @@ def test_landing_shuffles_only_what_rows_bring(spark, scratch, monkeypatch):
     rows = _deliverables(spark, dict(data="01/03/2024"), dict(data="01/03/2024"), dict(data="x"), dict(data=None), dict(data="31/03/2024", status=None))
     store.write_batch({DELIVERABLES: rows}, scratch, "typed")
     above, below = plans[0].split("Exchange", 1)
-    assert all(c in above and c not in below for c in (" AS violations", " AS cells", " AS origin", " AS validity"))
+    assert all(c in above and c not in below for c in (" AS violations", " AS cells", " AS origin", " AS validity", "date_format"))
     assert Counter(rows_of_spark(read_store(spark, scratch, DELIVERABLES))) == Counter(rows_of_spark(rows))
     months = store.stored_months(spark, scratch, [DELIVERABLES]).collect()
     assert {(r.month, r.rows, r.files) for r in months} == {("2024-03", 3, 1), ("undated", 2, 1)}
 
 
+def test_a_landing_task_with_many_months_keeps_every_row(spark, scratch):
+    from squadmetrics.sources import store
+
+    before = spark.conf.get(store._OPEN_FILES)
+    rows = _deliverables(spark, *[dict(data=f"0{d}/{m:02d}/{y}") for d in (1, 2) for y in (2023, 2024) for m in range(1, 13)])
+    store.write_batch({DELIVERABLES: rows}, scratch, "many")
+    assert spark.conf.get(store._OPEN_FILES) == before
+    assert Counter(rows_of_spark(read_store(spark, scratch, DELIVERABLES))) == Counter(rows_of_spark(rows))
+    months = store.stored_months(spark, scratch, [DELIVERABLES]).collect()
+    assert len(months) == 24 and {(r.rows, r.files) for r in months} == {(2, 1)}
+
+
 def test_jobs_write_batches_side_by_side_and_read_the_store(spark, data_root, scratch):
     import datetime as dt
 
