op10_toxicity: look up each different word once when stems are counted

Symptom: learning the scores of stems took over two thirds of op10_toxicity's task time, nearly all of it in Python.
Evidence: in one process, over nine tenths of the counting step beyond cutting words went into hashing, finding and deduplicating the stems of every single word. np.unique took 264 ms for 920,000 integers that np.sort orders in 15 ms.
Fix: stems are looked up for the different words of a slice only, in sorted order, and repeats are dropped by sorting. Counts and scores are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 740 -> 434 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.14 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 4770 -> 2574 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 18.45 -> 18.45 GB, longest task 100 -> 38 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 376 -> 304 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -56,6 +56,12 @@ def _stems(words: Words) -> list[np.ndarray]:
     return [*words.beginnings(*STEMS), words.hashes]
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The different integers in order; ``np.unique`` hashes them, which takes many times as long as sorting."""
+    values = np.sort(values, axis=None)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def _finder(known: np.ndarray) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
     """A function from hashes to the places of those that are in sorted ``known``, and where they are there."""
     bits = np.zeros(1 << 22, bool)
@@ -63,6 +69,7 @@ def _finder(known: np.ndarray) -> Callable[[np.ndarray], tuple[np.ndarray, np.nd
 
     def find(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.flatnonzero(bits[hashes >> np.uint64(42)])
+        at = at[np.argsort(hashes[at])]  # near hashes are found near each other, which is faster
         place = np.searchsorted(known, hashes[at])
         right = known[np.minimum(place, len(known) - 1)] == hashes[at] if len(known) else np.zeros(len(at), bool)
         return at[right], place[right]
@@ -144,23 +151,40 @@ def _stem_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i, j, _, words in word_slices(batch.column("text"), BETWEEN_LETTERS, fold_case=True):
             stems = np.stack(_stems(words), 1)
-            each = [np.unique(stems[words.first[t] : words.first[t + 1]]) for t in range(j - i)]
+            each = [_distinct(stems[words.first[t] : words.first[t + 1]]) for t in range(j - i)]
             stem, texts = np.unique(np.concatenate(each), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(stem.view(np.int64)), pa.array(texts, pa.int64())], ["stem", "texts"])
 
 
+def _stem_counts(words: Words, find: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], known: int) -> tuple[np.ndarray, int]:
+    """In how many texts of a slice each of the ``known`` stems occurs, and the distinct words of its texts together.
+
+    Each different word of the slice is looked up once, however often it is used.
+    """
+    owner = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+    _, first, word = np.unique(words.hashes, return_index=True, return_inverse=True)
+    text, word = np.divmod(_distinct(owner * len(first) + word), max(1, len(first)))
+    different = Words(words.data, words.sums, words.starts[first], words.ends[first], words.first)
+    hits = []
+    for at, found in map(find, _stems(different)) if known else ():
+        places = np.full(len(first), -1)
+        places[at] = found
+        places = places[word]
+        hits.append((text * known + places)[places >= 0])
+    counts = np.bincount(_distinct(np.concatenate(hits)) % known, minlength=known) if known else np.zeros(0, np.int64)
+    return counts, len(text)
+
+
 def _counted(texts: DataFrame, stems: np.ndarray) -> tuple[np.ndarray, int]:
     """In how many ``texts`` each of the ``stems`` occurs, and the distinct words of all texts together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find, counts, total = _finder(stems), np.zeros(len(stems), np.int64), 0
         for batch in batches:
-            for i, j, _, words in word_slices(batch.column("text"), BETWEEN_LETTERS, fold_case=True):
-                owner = np.repeat(np.arange(j - i), np.diff(words.first))
-                total += len(np.unique(words.hashes + owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
-                if len(stems):
-                    hits = [(owner[at] * len(stems) + place) for at, place in map(find, _stems(words))]
-                    counts += np.bincount(np.unique(np.concatenate(hits)) % len(stems), minlength=len(stems))
+            for _, _, _, words in word_slices(batch.column("text"), BETWEEN_LETTERS, fold_case=True):
+                found, distinct = _stem_counts(words, find, len(stems))
+                counts += found
+                total += distinct
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(seen, -1)), pa.array(np.append(counts[seen], total))], ["place", "texts"])
 

@@ -178,6 +178,32 @@ def test_passages_match_their_definition():
         assert found == _brute_passages(places, scores, length)
 
 
+def test_stems_count_once_in_a_text_and_words_are_looked_up_once():
+    import re
+
+    import numpy as np
+    import pyarrow as pa
+
+    from squadmetrics.llm.words import BETWEEN_LETTERS, word_slices
+
+    def slice_of(texts):
+        return next(word_slices(pa.array(texts, pa.string()), BETWEEN_LETTERS, fold_case=True))[3]
+
+    def stems_of(text):
+        words = re.findall(r"[^\W\d_]+", (text or "").lower())
+        return {word[:n] for word in words for n in (*toxicity.STEMS, len(word))}, len(set(words))
+
+    texts = [None, "", "...", "Alphabet alphabets, ALPHA x", "alpha beta " * 500, "ação Ações açãozinha", "alpha beta", "alpha beta"]
+    wanted = sorted({"alph", "alpha", "alphabet", "x", "beta", "ação", "açõe", "ações", "absent"}, key=lambda stem: int(slice_of([stem]).hashes[0]))
+    find, looked_up = toxicity._finder(np.array([slice_of([stem]).hashes[0] for stem in wanted])), []
+    counts, total = toxicity._stem_counts(slice_of(texts), lambda hashes: looked_up.append(len(hashes)) or find(hashes), len(wanted))
+    told = [stems_of(text) for text in texts]
+    assert dict(zip(wanted, counts.tolist(), strict=True)) == {stem: sum(stem in stems for stems, _ in told) for stem in wanted}
+    assert total == sum(n for _, n in told)
+    assert max(looked_up) == len({"alphabet", "alphabets", "alpha", "x", "beta", "ação", "ações", "açãozinha"})
+    assert toxicity._stem_counts(slice_of([None, ""]), find, len(wanted))[0].sum() == 0
+
+
 def test_toxic_texts_are_told_apart(spark):
     rng = random.Random(5)
     rows = [(i, " ".join(_words(rng, 60) + (["Vileword", "vilewords"] if i % 4 == 0 else []))) for i in range(200)]
